@@ -42,3 +42,10 @@ def current_batches(batches: DataFrame, columns: Sequence[str] | None = None) ->
     if columns is None:
         columns = [c for c in BATCH_VERSION_COLUMNS if c in batches.columns]
     return latest_versions(batches, columns)
+
+
+# Reference SQL (DuckDB) of the current state, over a view named `batches`.
+CURRENT_BATCHES_SQL = (
+    "SELECT * FROM batches "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY recorded_at DESC) = 1"
+)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.functions.text import WHITESPACE_CLASS
 from batchlens.operators import reports
 from batchlens.operators.longform import to_long
-from batchlens.operators.questions import ANSWERED_INTENTS, attach_answers, question_intents
+from batchlens.operators.questions import (ANSWERED_INTENTS, INTENT_RULES, UNKNOWN,
+                                           attach_answers, question_intents)
 from batchlens.operators.versions import current_batches
 from batchlens.sources.tables import read_batches, read_questions
 from batchlens.storage import fresh_location
@@ -58,3 +60,17 @@ def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each question the result of its matched analysis."""
     return answer_questions(spark, read_questions(spark, data_dir), read_batches(spark, data_dir),
                             fresh_location(spark, "question_answers"))
+
+
+def _intent_case() -> str:
+    edges = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+    text = f"regexp_replace(lower(question), '{edges}', '', 'g')"
+    whens = []
+    for name, phrases in INTENT_RULES:
+        test = " OR ".join(f"contains({text}, '{p}')" for p in phrases)
+        whens.append(f"WHEN {test} THEN '{name}'")
+    return "CASE " + " ".join(whens) + f" ELSE '{UNKNOWN}' END"
+
+
+# Reference SQL (DuckDB) of question_intents over the view `questions`.
+QUESTION_INTENTS_SQL = f"SELECT question_id, {_intent_case()} AS intent FROM questions"

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.operators import reports
+from batchlens.operators import reports, summary
 from batchlens.operators.longform import to_long
 from batchlens.operators.versions import current_batches
+from batchlens.plans.reference_sql import half_up, no_nan, with_current
+from batchlens.schema import NUMERIC_COLUMNS
 from batchlens.sources.tables import read_batches
 from batchlens.storage import fresh_location
 
@@ -86,6 +88,19 @@ def round_float_columns(spark: SparkSession, data_dir: str, scale: int = 4) -> D
     return reports.round_float_columns(read_batches(spark, data_dir), scale)
 
 
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sd, min, exact quartiles and max of every numeric column
+    of current batches."""
+    current = current_batches(read_batches(spark, data_dir), ["batch_id", *NUMERIC_COLUMNS])
+    return summary.numeric_summary(current, NUMERIC_COLUMNS, exact=True)
+
+
+def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric summary with approximate quartiles (bounded memory)."""
+    current = current_batches(read_batches(spark, data_dir), ["batch_id", *NUMERIC_COLUMNS])
+    return summary.numeric_summary(current, NUMERIC_COLUMNS, exact=False)
+
+
 # The five menu analyses and the three KPIs, as written by dashboard_reports.
 DASHBOARD_REPORTS = [
     "avg_output_by_machine",
@@ -130,3 +145,65 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     current.write.mode("overwrite").parquet(f"{location}/current_batches")
     current = spark.read.parquet(f"{location}/current_batches")
     return write_dashboard_reports(current, location)
+
+
+# Reference SQL (DuckDB) of each analysis over the view `batches`.
+AVG_OUTPUT_BY_MACHINE_SQL = with_current(
+    f"SELECT machine_id, {half_up('avg(produced_units)', 2)} AS avg_output "
+    "FROM current GROUP BY machine_id ORDER BY avg_output DESC NULLS LAST, machine_id NULLS LAST")
+
+TOTAL_DEFECTS_BY_MACHINE_SQL = with_current(
+    "SELECT machine_id, CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects "
+    "FROM current GROUP BY machine_id ORDER BY total_defects DESC, machine_id NULLS LAST")
+
+DEFECT_RATE_BY_SHIFT_SQL = with_current(
+    f"SELECT operator_shift, {half_up('avg(defect_flag)', 4)} AS defect_rate "
+    "FROM current GROUP BY operator_shift ORDER BY operator_shift NULLS LAST")
+
+UNITS_BY_PLANT_SQL = with_current(
+    "SELECT plant_id, CAST(sum(produced_units) AS BIGINT) AS total_units "
+    "FROM current GROUP BY plant_id ORDER BY total_units DESC NULLS LAST, plant_id NULLS LAST")
+
+DEFECTIVE_AVG_TEMP_SQL = with_current(
+    f"SELECT {half_up('avg(' + no_nan('furnace_temperature_c') + ')', 2)} AS avg_temp "
+    "FROM current WHERE defect_flag = 1")
+
+DEFECTIVE_CONDITIONS_SQL = with_current(
+    f"SELECT {half_up('avg(' + no_nan('furnace_temperature_c') + ')', 2)} AS avg_temp, "
+    f"{half_up('avg(' + no_nan('pressure_bar') + ')', 2)} AS avg_pressure, "
+    f"{half_up('avg(' + no_nan('raw_material_quality') + ')', 2)} AS avg_quality, "
+    f"{half_up('avg(' + no_nan('line_speed_mps') + ')', 2)} AS avg_line_speed "
+    "FROM current WHERE defect_flag = 1")
+
+PRODUCTION_KPIS_SQL = with_current(
+    "SELECT CAST(count(*) AS BIGINT) AS total_batches, "
+    "CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects, "
+    f"{half_up('avg(produced_units)', 2)} AS avg_produced_units FROM current")
+
+TOP_DEFECT_MACHINE_SQL = with_current(
+    "SELECT machine_id, CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects "
+    "FROM current GROUP BY machine_id ORDER BY total_defects DESC, machine_id NULLS LAST LIMIT 1")
+
+PREVIEW_SQL = with_current("SELECT * FROM current ORDER BY batch_id LIMIT 20")
+
+DEFECTIVE_BATCHES_SAMPLE_SQL = with_current(
+    "SELECT batch_id, machine_id, plant_id, "
+    f"{half_up(no_nan('furnace_temperature_c'), 2)} AS furnace_temperature_c, "
+    f"{half_up(no_nan('pressure_bar'), 2)} AS pressure_bar, "
+    f"{half_up(no_nan('raw_material_quality'), 2)} AS raw_material_quality, "
+    "produced_units FROM current WHERE defect_flag = 1 ORDER BY batch_id LIMIT 10")
+
+
+def _round_keep_nan(col: str, scale: int) -> str:
+    return f"CASE WHEN isnan({col}) THEN {col} ELSE {half_up(col, scale)} END AS {col}"
+
+
+ROUND_FLOAT_COLUMNS_SQL = (
+    "SELECT batch_id, production_date, plant_id, machine_id, glass_type, "
+    + ", ".join(_round_keep_nan(c, 4) for c in [
+        "thickness_mm", "furnace_temperature_c", "cooling_time_sec", "pressure_bar",
+        "line_speed_mps", "raw_material_quality"])
+    + ", operator_shift, " + _round_keep_nan("energy_consumption_kwh", 4)
+    + ", produced_units, " + _round_keep_nan("defect_rate", 4)
+    + ", defect_flag, " + _round_keep_nan("packing_delay_min", 4)
+    + ", shipment_status, recorded_at FROM batches")

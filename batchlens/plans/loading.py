@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.merge import merge_exports
-from batchlens.operators.validation import with_issues, distinct_versions
-from batchlens.operators.versions import current_batches
-from batchlens.schema import BATCH_VERSION_COLUMNS, BATCH_VERSION_SCHEMA
+from batchlens.operators.validation import (CODES, POSITIVE, RANGES, distinct_versions,
+                                            with_issues)
+from batchlens.operators.versions import CURRENT_BATCHES_SQL, current_batches
+from batchlens.plans.reference_sql import with_current
+from batchlens.schema import (BATCH_COLUMNS, BATCH_VERSION_COLUMNS, BATCH_VERSION_SCHEMA,
+                              DOUBLE_COLUMNS)
 from batchlens.sources import csv_exports, files
 from batchlens.sources.tables import read_batches, read_exports, table_path
 from batchlens.storage import fresh_location
@@ -155,3 +158,36 @@ def sql_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL,
               args: dict | None = None) -> DataFrame:
     """Run a SQL statement against the production table (current batches)."""
     return run_sql(spark, current_batches(read_batches(spark, data_dir)), sql, args)
+
+
+# Reference SQL (DuckDB) over the view `batches`.
+LATEST_VERSIONS_SQL = CURRENT_BATCHES_SQL
+
+ALL_BATCH_VERSIONS_SQL = "SELECT * FROM batches"
+
+DEFECTS_BY_MACHINE_STATEMENT_SQL = with_current(
+    "SELECT machine_id, CAST(sum(defect_flag) AS BIGINT) AS total_defects "
+    "FROM current GROUP BY machine_id ORDER BY total_defects DESC")
+
+
+def _issue_cases() -> str:
+    cases = [f"CASE WHEN {c} IS NULL THEN 'null:{c}' END" for c in BATCH_COLUMNS]
+    cases += [f"CASE WHEN isnan({c}) THEN 'nan:{c}' END" for c in DOUBLE_COLUMNS]
+    cases += [f"CASE WHEN NOT isnan({c}) AND ({c} < {lo!r}e0 OR {c} > {hi!r}e0) THEN 'range:{c}' END"
+              for c, (lo, hi) in RANGES.items()]
+    for c in POSITIVE:
+        guard = f"NOT isnan({c}) AND " if c in DOUBLE_COLUMNS else ""
+        cases.append(f"CASE WHEN {guard}{c} <= 0 THEN 'range:{c}' END")
+    for c, codes in CODES.items():
+        listed = ", ".join(repr(v) for v in codes)
+        cases.append(f"CASE WHEN {c} NOT IN ({listed}) THEN 'value:{c}' END")
+    return ", ".join(cases)
+
+
+VALIDATE_BATCHES_SQL = (
+    "WITH versions AS (SELECT * FROM batches QUALIFY row_number() OVER "
+    "(PARTITION BY batch_id, recorded_at ORDER BY batch_id) = 1), "
+    f"checked AS (SELECT batch_id, recorded_at, list_sort(list_distinct([{_issue_cases()}])) "
+    "AS issues FROM versions) "
+    "SELECT batch_id, recorded_at, len(issues) = 0 AS is_valid, issues FROM checked"
+)

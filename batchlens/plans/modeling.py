@@ -20,7 +20,8 @@ from batchlens.operators.synthesis import seeded_columns as seeded_columns_op
 from batchlens.operators.synthesis import seeded_labels as draw_seeded_labels
 from batchlens.operators.synthesis import synthetic_batches as synthetic_batches_op
 from batchlens.operators.versions import current_batches
-from batchlens.schema import FEATURES, LABEL
+from batchlens.plans.reference_sql import keyed_uniform, with_current
+from batchlens.schema import FEATURES, FORM_DEFAULTS, LABEL
 from batchlens.sources.files import read_csv, write_csv
 from batchlens.sources.tables import read_batches, read_scoring_requests
 from batchlens.storage import fresh_location, stable_location
@@ -247,3 +248,65 @@ def synthetic_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     location = fresh_location(spark, "synthetic_batches")
     write_csv(table, location)
     return read_csv(spark, location, table.schema)
+
+
+# Reference SQL (DuckDB) over the views `batches` and `scoring_requests`.
+def _present(c: str) -> str:
+    return f"{c} IS NOT NULL AND NOT isnan({c})"
+
+
+_TRAINING_ROWS = with_current(
+    "SELECT batch_id, furnace_temperature_c, pressure_bar, raw_material_quality, "
+    "line_speed_mps, cooling_time_sec, defect_flag FROM current WHERE defect_flag IS NOT NULL AND "
+    + " AND ".join(_present(c) for c in FEATURES))
+
+FEATURE_TABLE_SQL = _TRAINING_ROWS
+
+TRAIN_TEST_SPLIT_SQL = (
+    f"SELECT batch_id, CASE WHEN {keyed_uniform('batch_id', 'split')} < 2e-1 "
+    f"THEN 'test' ELSE 'train' END AS split FROM ({_TRAINING_ROWS})")
+
+EXACT_TEST_SPLIT_SQL = (
+    f"WITH r AS ({_TRAINING_ROWS}), "
+    f"u AS (SELECT batch_id, {keyed_uniform('batch_id', 'split')} AS u FROM r), "
+    "ranked AS (SELECT batch_id, row_number() OVER (ORDER BY u, batch_id) AS k, "
+    "count(*) OVER () AS n FROM u) "
+    "SELECT batch_id, CASE WHEN k <= ceil(2e-1 * n) THEN 'test' ELSE 'train' END AS split FROM ranked")
+
+BALANCED_CLASS_WEIGHTS_SQL = (
+    f"WITH t AS (SELECT * FROM ({_TRAINING_ROWS}) WHERE {keyed_uniform('batch_id', 'split')} >= 2e-1), "
+    "c AS (SELECT defect_flag, CAST(count(*) AS BIGINT) AS rows FROM t GROUP BY defect_flag) "
+    "SELECT defect_flag, rows, CAST((SELECT sum(rows) FROM c) AS DOUBLE) / "
+    "(CAST((SELECT count(*) FROM c) AS DOUBLE) * CAST(rows AS DOUBLE)) AS weight FROM c "
+    "ORDER BY defect_flag")
+
+_RISK_TENTHS = (
+    "(CASE WHEN furnace_temperature_c IS NOT NULL AND NOT isnan(furnace_temperature_c) "
+    "AND furnace_temperature_c > 1550 THEN 3 ELSE 0 END"
+    " + CASE WHEN pressure_bar IS NOT NULL AND NOT isnan(pressure_bar) AND pressure_bar > 4 "
+    "THEN 2 ELSE 0 END"
+    " + CASE WHEN raw_material_quality IS NOT NULL AND NOT isnan(raw_material_quality) "
+    "AND raw_material_quality < 8e-1 THEN 2 ELSE 0 END"
+    " + CASE WHEN operator_shift = 'Night' THEN 1 ELSE 0 END)")
+
+RULE_RISK_SCORE_SQL = with_current(
+    f"SELECT batch_id, CAST({_RISK_TENTHS} AS DOUBLE) / 1e1 AS risk_score FROM current")
+
+SEEDED_LABELS_SQL = (
+    f"WITH s AS ({RULE_RISK_SCORE_SQL}), "
+    f"f AS (SELECT batch_id, risk_score, CAST(CASE WHEN {keyed_uniform('batch_id', 'defect_flag')} "
+    "< risk_score THEN 1 ELSE 0 END AS BIGINT) AS defect_flag FROM s) "
+    "SELECT batch_id, risk_score, defect_flag, CAST(defect_flag AS DOUBLE) * "
+    f"(floor((1e-2 + 9e-2 * {keyed_uniform('batch_id', 'defect_rate')}) * 1e3 + 5e-1) / 1e3) "
+    "AS defect_rate FROM f")
+
+
+def _filled(c: str, default: float) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN {default!r}e0 ELSE {c} END"
+
+
+SCORING_INPUTS_SQL = (
+    "WITH f AS (SELECT request_id, "
+    + ", ".join(f"{_filled(c, FORM_DEFAULTS[c])} AS {c}" for c in FEATURES)
+    + ", operator_shift FROM scoring_requests) "
+    "SELECT *, raw_material_quality >= 0e0 AND raw_material_quality <= 1e0 AS is_valid FROM f")
