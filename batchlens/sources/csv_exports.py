@@ -68,7 +68,8 @@ def _convert(token: Column, dtype: T.DataType) -> Column:
         value = F.when(token.rlike(ISO_DATE), F.try_to_date(token, "yyyy-MM-dd"))
     else:
         value = token.cast(dtype)
-    return value
+    # An empty field, quoted or not, is null.
+    return F.when(token != F.lit(""), value)
 
 
 def tokenize(exports: DataFrame) -> DataFrame:

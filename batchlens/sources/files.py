@@ -1,9 +1,10 @@
 """CSV folders and catalog tables.
 
 CSV is written so that reading it back with the same column types gives the
-same rows: text keeps surrounding spaces and tabs, null and empty text stay
-apart, NaN stays NaN, doubles keep every digit and timestamps keep
-microseconds.
+same rows: text keeps its case and surrounding spaces and tabs, null stays
+null (an empty field, as in the export format; empty text therefore reads
+back as null too), NaN stays NaN, doubles keep every digit and timestamps
+keep microseconds.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
