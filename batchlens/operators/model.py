@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.draws import keyed_uniform
 from batchlens.functions.numeric import is_present, round_half_up
 from batchlens.schema import FEATURES, FORM_DEFAULTS, KEY, LABEL, QUALITY_BOUNDS
+from batchlens.storage import ensure_checkpoint_dir
 
 # Forest of the dashboard: 200 trees of depth at most 5, seed 42. Two
 # features are tried per split, the floor of the square root of five.
@@ -31,6 +32,11 @@ DASHBOARD_FOREST = {"numTrees": 200, "maxDepth": 5, "seed": 42, "featureSubsetSt
 # MLlib (at most 30), so depth is capped at 10.
 BALANCED_FOREST = {"numTrees": 100, "maxDepth": 10, "seed": 42, "featureSubsetStrategy": "2"}
 
+# Training settings that change speed, not the fitted trees: node ids are
+# cached (and checkpointed every 10 iterations) instead of shipping the
+# growing trees to executors, and larger node groups mean fewer passes.
+TRAINING = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
+
 TEST_SHARE = 0.2
 SEED = 42
 
@@ -126,13 +132,15 @@ def fit_forest(train: DataFrame, params: dict, features: Sequence[str] = FEATURE
                partitions: int | None = None) -> PipelineModel:
     """Fit VectorAssembler + RandomForestClassifier on `train`."""
     spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
     _require_two_classes(train, label)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = _stable_layout(train, key, partitions).persist()
     try:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        forest = RandomForestClassifier(featuresCol="features", labelCol=label, **params)
+        forest = RandomForestClassifier(featuresCol="features", labelCol=label,
+                                        **dict(TRAINING, **params))
         if weight_col is not None:
             forest.setWeightCol(weight_col)
         model = Pipeline(stages=[assembler, forest]).fit(data)

@@ -111,22 +111,29 @@ def batch_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_validation(batches: DataFrame, location: str, prefix: str) -> DataFrame:
-    """Check each distinct version; valid rows go to `<prefix>_clean`, invalid
-    ones with their issues to `<prefix>_quarantine`. Returns batch_id,
-    recorded_at, is_valid, issues over both tables."""
-    checked = with_issues(distinct_versions(batches))
+    """Check each distinct version and write all of them once, partitioned by
+    validity: the valid part is the table `<prefix>_clean` (19 columns), the
+    invalid part with its issues the table `<prefix>_quarantine`. Returns
+    batch_id, recorded_at, is_valid, issues over both."""
     spark = batches.sparkSession
-    checked.write.mode("overwrite").parquet(f"{location}/checked")
-    checked = spark.read.parquet(f"{location}/checked")
-    clean = files.replace_table(checked.where("is_valid").select(*BATCH_VERSION_COLUMNS),
-                                f"{prefix}_clean", f"{location}/clean")
-    quarantine = files.replace_table(
-        checked.where(~F.col("is_valid")).select(*BATCH_VERSION_COLUMNS, "issues"),
-        f"{prefix}_quarantine", f"{location}/quarantine")
-    return (clean.select("batch_id", "recorded_at", F.lit(True).alias("is_valid"),
-                         F.array().cast("array<string>").alias("issues"))
-            .unionByName(quarantine.select("batch_id", "recorded_at",
-                                           F.lit(False).alias("is_valid"), "issues")))
+    checked = with_issues(distinct_versions(batches)).select(
+        *BATCH_VERSION_COLUMNS, "issues", "is_valid")
+    checked.write.mode("overwrite").partitionBy("is_valid").parquet(location)
+    for name, part, columns in [
+        (f"{prefix}_clean", "is_valid=true", BATCH_VERSION_COLUMNS),
+        (f"{prefix}_quarantine", "is_valid=false", [*BATCH_VERSION_COLUMNS, "issues"]),
+    ]:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        try:
+            spark.catalog.createTable(name, path=f"{location}/{part}", source="parquet",
+                                      schema=checked.select(*columns).schema)
+        except Exception:
+            # A side without rows has no folder; register it empty.
+            checked.select(*columns).limit(0).write.mode("overwrite") \
+                .option("path", f"{location}/{part}").saveAsTable(name)
+    stored = spark.read.parquet(location)
+    return stored.select("batch_id", "recorded_at", F.col("is_valid").cast("boolean").alias("is_valid"),
+                         "issues")
 
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from batchlens.plans.reference_sql import keyed_uniform, with_current
 from batchlens.schema import FEATURES, FORM_DEFAULTS, LABEL
 from batchlens.sources.files import read_csv, write_csv
 from batchlens.sources.tables import read_batches, read_scoring_requests
-from batchlens.storage import fresh_location, stable_location
+from batchlens.storage import ensure_checkpoint_dir, fresh_location, stable_location
 
 _RULE_COLUMNS = ["furnace_temperature_c", "pressure_bar", "raw_material_quality", "operator_shift"]
 
@@ -38,6 +38,15 @@ def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.train_test_split(_training_rows(spark, data_dir))
 
 
+def _stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with their side, written once to the checkpoint folder:
+    fitting reads them many times and scoring the test side once more, and
+    none of that recomputes the reduction of the feed or depends on an
+    executor that may be lost."""
+    ensure_checkpoint_dir(spark)
+    return _split_rows(spark, data_dir).checkpoint(eager=True)
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, the five features in model order and the label, for training rows."""
     return _training_rows(spark, data_dir)
@@ -83,13 +92,27 @@ def dashboard_model_path(spark: SparkSession, data_dir: str) -> str:
                            repr(sorted(M.DASHBOARD_FOREST.items())))
 
 
-def fit_and_save(spark: SparkSession, data_dir: str, path: str) -> PipelineModel:
-    train = _split_rows(spark, data_dir).where(F.col("split") == "train")
-    model = M.fit_dashboard_forest(train)
+# Models this process has loaded or saved, by path: a loaded forest is
+# reused by later jobs of the session instead of being read again.
+_MODELS: dict[str, PipelineModel] = {}
+
+
+def fit_and_save(spark: SparkSession, data_dir: str, path: str,
+                 split: DataFrame | None = None) -> PipelineModel:
+    split = split if split is not None else _stored_split(spark, data_dir)
+    model = M.fit_dashboard_forest(split.where(F.col("split") == "train"))
     model.write().overwrite().save(path)
+    _MODELS[path] = model
     return model
 
 
+def load_model(path: str) -> PipelineModel:
+    """The saved model at `path` (read once per process)."""
+    if path not in _MODELS:
+        _MODELS[path] = PipelineModel.load(path)
+    return _MODELS[path]
+
+
 def load_or_fit(spark: SparkSession, data_dir: str, path: str | None = None,
                 refit: bool = False) -> PipelineModel:
     """The saved dashboard forest for `data_dir`; fitted and saved first when
@@ -97,7 +120,7 @@ def load_or_fit(spark: SparkSession, data_dir: str, path: str | None = None,
     path = path or dashboard_model_path(spark, data_dir)
     if not refit:
         try:
-            return PipelineModel.load(path)
+            return load_model(path)
         except Exception:
             pass
     return fit_and_save(spark, data_dir, path)
@@ -109,16 +132,16 @@ def _test_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the dashboard forest on the training side; score the test side."""
-    train = _split_rows(spark, data_dir).where(F.col("split") == "train")
-    model = M.fit_dashboard_forest(train)
-    return M.predict(model, _test_side(spark, data_dir), keep=["batch_id", LABEL])
+    split = _stored_split(spark, data_dir)
+    model = M.fit_dashboard_forest(split.where(F.col("split") == "train"))
+    return M.predict(model, split.where(F.col("split") == "test"), keep=["batch_id", LABEL])
 
 
 def forest_fit_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted forest on the training side; score the test side."""
-    train = _split_rows(spark, data_dir).where(F.col("split") == "train")
-    model = M.fit_balanced_forest(train)
-    return M.predict(model, _test_side(spark, data_dir), keep=["batch_id", LABEL])
+    split = _stored_split(spark, data_dir)
+    model = M.fit_balanced_forest(split.where(F.col("split") == "train"))
+    return M.predict(model, split.where(F.col("split") == "test"), keep=["batch_id", LABEL])
 
 
 def scored_test_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +176,8 @@ def model_reuse(spark: SparkSession, data_dir: str, refit: bool = False) -> Data
 def train_defect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the dashboard forest on the training side, save it for scoring jobs
     and report side sizes and held-out accuracy."""
-    split = _split_rows(spark, data_dir)
-    model = fit_and_save(spark, data_dir, dashboard_model_path(spark, data_dir))
+    split = _stored_split(spark, data_dir)
+    model = fit_and_save(spark, data_dir, dashboard_model_path(spark, data_dir), split)
     sizes = split.agg(
         F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
         F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows"))
