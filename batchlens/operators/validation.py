@@ -43,30 +43,33 @@ CODES: dict[str, list] = {
 }
 
 
-def _checks() -> list[Column]:
-    checks: list[Column] = []
+def _checks() -> list[tuple[str, Column]]:
+    """(code, condition) of every check, sorted by code."""
+    checks: list[tuple[str, Column]] = []
     for c in BATCH_COLUMNS:
-        checks.append(F.when(F.col(c).isNull(), F.lit(f"null:{c}")))
+        checks.append((f"null:{c}", F.col(c).isNull()))
     for c in DOUBLE_COLUMNS:
-        checks.append(F.when(F.isnan(F.col(c)), F.lit(f"nan:{c}")))
+        checks.append((f"nan:{c}", F.isnan(F.col(c))))
     # NaN is reported as nan:C only; Spark orders NaN above every number.
     for c, (low, high) in RANGES.items():
         x = F.col(c)
-        checks.append(F.when(~F.isnan(x) & ((x < F.lit(low)) | (x > F.lit(high))), F.lit(f"range:{c}")))
+        checks.append((f"range:{c}", ~F.isnan(x) & ((x < F.lit(low)) | (x > F.lit(high)))))
     for c in POSITIVE:
         x = F.col(c)
         bad = x <= F.lit(0)
         if c in DOUBLE_COLUMNS:
             bad = ~F.isnan(x) & bad
-        checks.append(F.when(bad, F.lit(f"range:{c}")))
+        checks.append((f"range:{c}", bad))
     for c, codes in CODES.items():
-        checks.append(F.when(~F.col(c).isin(*codes), F.lit(f"value:{c}")))
-    return checks
+        checks.append((f"value:{c}", ~F.col(c).isin(*codes)))
+    return sorted(checks, key=lambda check: check[0])
 
 
 def issues(df: DataFrame) -> Column:
-    """Sorted, distinct issue codes of each row."""
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*_checks()))))
+    """Sorted, distinct issue codes of each row. Every check has its own
+    code and the checks are laid out in code order, so dropping the nulls
+    leaves the codes sorted and distinct without sorting each row."""
+    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in _checks()]))
 
 
 def with_issues(df: DataFrame) -> DataFrame:

@@ -92,6 +92,17 @@ def dashboard_model_path(spark: SparkSession, data_dir: str) -> str:
                            repr(sorted(M.DASHBOARD_FOREST.items())))
 
 
+def balanced_model_path(spark: SparkSession, data_dir: str) -> str:
+    return stable_location(spark, "models/balanced_forest", data_dir.rstrip("/"),
+                           repr(sorted(M.BALANCED_FOREST.items())))
+
+
+def _save(model: PipelineModel, path: str) -> PipelineModel:
+    model.write().overwrite().save(path)
+    _MODELS[path] = model
+    return model
+
+
 # Models this process has loaded or saved, by path: a loaded forest is
 # reused by later jobs of the session instead of being read again.
 _MODELS: dict[str, PipelineModel] = {}
@@ -100,10 +111,7 @@ _MODELS: dict[str, PipelineModel] = {}
 def fit_and_save(spark: SparkSession, data_dir: str, path: str,
                  split: DataFrame | None = None) -> PipelineModel:
     split = split if split is not None else _stored_split(spark, data_dir)
-    model = M.fit_dashboard_forest(split.where(F.col("split") == "train"))
-    model.write().overwrite().save(path)
-    _MODELS[path] = model
-    return model
+    return _save(M.fit_dashboard_forest(split.where(F.col("split") == "train")), path)
 
 
 def load_model(path: str) -> PipelineModel:
@@ -131,19 +139,34 @@ def _test_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the dashboard forest on the training side; score the test side."""
+    """Fit the dashboard forest on the training side and score the test side;
+    the fitted forest is saved for the jobs that use it."""
     split = _stored_split(spark, data_dir)
-    model = M.fit_dashboard_forest(split.where(F.col("split") == "train"))
+    model = fit_and_save(spark, data_dir, dashboard_model_path(spark, data_dir), split)
     return M.predict(model, split.where(F.col("split") == "test"), keep=["batch_id", LABEL])
 
 
 def forest_fit_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the class-weighted forest on the training side; score the test side."""
+    """Fit the class-weighted forest on the training side and score the test
+    side; the fitted forest is saved for the balanced report."""
     split = _stored_split(spark, data_dir)
-    model = M.fit_balanced_forest(split.where(F.col("split") == "train"))
+    model = _save(M.fit_balanced_forest(split.where(F.col("split") == "train")),
+                  balanced_model_path(spark, data_dir))
     return M.predict(model, split.where(F.col("split") == "test"), keep=["batch_id", LABEL])
 
 
+def balanced_model(spark: SparkSession, data_dir: str, refit: bool = False) -> PipelineModel:
+    """The saved class-weighted forest for `data_dir`, fitted first if none is saved."""
+    path = balanced_model_path(spark, data_dir)
+    if not refit:
+        try:
+            return load_model(path)
+        except Exception:
+            pass
+    split = _stored_split(spark, data_dir)
+    return _save(M.fit_balanced_forest(split.where(F.col("split") == "train")), path)
+
+
 def scored_test_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test side scored by the saved dashboard forest."""
     model = load_or_fit(spark, data_dir)
@@ -195,7 +218,9 @@ def _one_row(sizes: DataFrame, acc: DataFrame) -> DataFrame:
 
 def balanced_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classification report of the class-weighted forest on the test side."""
-    return metrics.classification_report(forest_fit_balanced(spark, data_dir))
+    model = balanced_model(spark, data_dir)
+    scored = M.predict(model, _test_side(spark, data_dir), keep=["batch_id", LABEL])
+    return metrics.classification_report(scored)
 
 
 def predict_defect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,10 @@ def table_file(data_dir: str, name: str) -> str:
 
 
 def _current_state(spark: SparkSession, data_dir: str, name: str) -> CurrentStateSink:
-    sink = CurrentStateSink(fresh_location(spark, name))
+    # One bucket per shuffle partition of the session: each merge rewrites
+    # touched buckets in parallel, and the count stays fixed for this target.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sink = CurrentStateSink(fresh_location(spark, name), buckets=buckets)
     run_current_state(spark, data_dir, sink, stream_checkpoint(spark, name),
                       file_glob=table_file(data_dir, "batches"))
     return sink

@@ -11,7 +11,10 @@ def build_session(master: str = "local[*]", app_name: str = "batchlens",
 
     Adaptive execution coalesces small shuffle partitions, turns joins into
     broadcast joins when a side proves small at run time, and splits skewed
-    partitions.
+    partitions. Coalesced partitions may be as small as 64 KB: several jobs
+    shrink the data in a shuffle (distinct ids, one row per batch) and then
+    spend CPU on every row (keyed md5 draws, domain checks), and merging such
+    output into one or two partitions would leave the other cores idle.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -22,6 +25,7 @@ def build_session(master: str = "local[*]", app_name: str = "batchlens",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )

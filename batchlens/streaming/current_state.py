@@ -74,17 +74,20 @@ class CurrentStateSink:
         spark = increment.sparkSession
         ensure_checkpoint_dir(spark)
         latest = (latest_versions(increment.select(*BATCH_VERSION_COLUMNS))
-                  .withColumn(BUCKET, bucket_of(KEY, self.buckets)))
+                  .withColumn(BUCKET, bucket_of(KEY, self.buckets))
+                  .select(*BATCH_VERSION_COLUMNS, BUCKET))
         latest = latest.checkpoint(eager=True)
         # Bucket ids only: at most `buckets` small integers.
         touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
         if not touched:
             return
         stored = self._stored(spark, touched)
-        merged = latest if stored is None else latest_versions(
-            stored.unionByName(latest), [*BATCH_VERSION_COLUMNS[1:], BUCKET])
-        # Materialise before overwriting the buckets it was read from.
-        merged = merged.select(*BATCH_VERSION_COLUMNS, BUCKET).checkpoint(eager=True)
+        if stored is None:
+            merged = latest
+        else:
+            # Materialise before overwriting the buckets it was read from.
+            merged = latest_versions(stored.unionByName(latest), [*BATCH_VERSION_COLUMNS[1:], BUCKET]) \
+                .select(*BATCH_VERSION_COLUMNS, BUCKET).checkpoint(eager=True)
         self._overwrite(merged, self.current_path)
         machine = merged.groupBy(BUCKET, "machine_id").agg(
             F.coalesce(F.sum("defect_flag"), F.lit(0)).cast("bigint").alias("total_defects"))
