@@ -10,7 +10,8 @@ from batchlens.operators import reports
 from batchlens.operators.longform import to_long
 from batchlens.operators.questions import (ANSWERED_INTENTS, INTENT_RULES, UNKNOWN,
                                            attach_answers, question_intents)
-from batchlens.operators.versions import current_batches
+from batchlens.operators.versions import CURRENT_BATCHES_SQL, current_batches
+from batchlens.plans.dashboard import long_form_sql
 from batchlens.sources.tables import read_batches, read_questions
 from batchlens.storage import fresh_location
 
@@ -74,3 +75,13 @@ def _intent_case() -> str:
 
 # Reference SQL (DuckDB) of question_intents over the view `questions`.
 QUESTION_INTENTS_SQL = f"SELECT question_id, {_intent_case()} AS intent FROM questions"
+
+_ANSWER_CTES, _ANSWER_CELLS = long_form_sql(list(ANSWERED_INTENTS), "intent", num_scale=4)
+
+# Reference SQL (DuckDB) of question_answers over the views `questions` and
+# `batches`.
+QUESTION_ANSWERS_SQL = (
+    f"WITH current AS ({CURRENT_BATCHES_SQL}), {_ANSWER_CTES}, answers AS ({_ANSWER_CELLS}), "
+    f"intents AS ({QUESTION_INTENTS_SQL}) "
+    "SELECT i.question_id, i.intent, CAST(coalesce(a.row_no, 0) AS INTEGER) AS row_no, "
+    "a.column_name, a.num_value, a.text_value FROM intents i LEFT JOIN answers a ON a.intent = i.intent")

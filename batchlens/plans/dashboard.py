@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators import reports, summary
 from batchlens.operators.longform import to_long
-from batchlens.operators.versions import current_batches
+from batchlens.operators.versions import CURRENT_BATCHES_SQL, current_batches
 from batchlens.plans.reference_sql import half_up, no_nan, with_current
 from batchlens.schema import NUMERIC_COLUMNS
 from batchlens.sources.tables import read_batches
@@ -147,51 +147,108 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_dashboard_reports(current, location)
 
 
-# Reference SQL (DuckDB) of each analysis over the view `batches`.
-AVG_OUTPUT_BY_MACHINE_SQL = with_current(
-    f"SELECT machine_id, {half_up('avg(produced_units)', 2)} AS avg_output "
-    "FROM current GROUP BY machine_id ORDER BY avg_output DESC NULLS LAST, machine_id NULLS LAST")
-
-TOTAL_DEFECTS_BY_MACHINE_SQL = with_current(
-    "SELECT machine_id, CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects "
-    "FROM current GROUP BY machine_id ORDER BY total_defects DESC, machine_id NULLS LAST")
-
-DEFECT_RATE_BY_SHIFT_SQL = with_current(
-    f"SELECT operator_shift, {half_up('avg(defect_flag)', 4)} AS defect_rate "
-    "FROM current GROUP BY operator_shift ORDER BY operator_shift NULLS LAST")
-
-UNITS_BY_PLANT_SQL = with_current(
-    "SELECT plant_id, CAST(sum(produced_units) AS BIGINT) AS total_units "
-    "FROM current GROUP BY plant_id ORDER BY total_units DESC NULLS LAST, plant_id NULLS LAST")
-
-DEFECTIVE_AVG_TEMP_SQL = with_current(
-    f"SELECT {half_up('avg(' + no_nan('furnace_temperature_c') + ')', 2)} AS avg_temp "
-    "FROM current WHERE defect_flag = 1")
-
-DEFECTIVE_CONDITIONS_SQL = with_current(
-    f"SELECT {half_up('avg(' + no_nan('furnace_temperature_c') + ')', 2)} AS avg_temp, "
-    f"{half_up('avg(' + no_nan('pressure_bar') + ')', 2)} AS avg_pressure, "
-    f"{half_up('avg(' + no_nan('raw_material_quality') + ')', 2)} AS avg_quality, "
-    f"{half_up('avg(' + no_nan('line_speed_mps') + ')', 2)} AS avg_line_speed "
-    "FROM current WHERE defect_flag = 1")
-
-PRODUCTION_KPIS_SQL = with_current(
-    "SELECT CAST(count(*) AS BIGINT) AS total_batches, "
-    "CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects, "
-    f"{half_up('avg(produced_units)', 2)} AS avg_produced_units FROM current")
-
-TOP_DEFECT_MACHINE_SQL = with_current(
-    "SELECT machine_id, CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects "
-    "FROM current GROUP BY machine_id ORDER BY total_defects DESC, machine_id NULLS LAST LIMIT 1")
-
+# Reference SQL (DuckDB) of each analysis over the view `batches`: the
+# statement over current batches, its stated order and its row limit.
+ANALYSIS_SQL: dict[str, tuple[str, str, int | None]] = {
+    "avg_output_by_machine": (
+        f"SELECT machine_id, {half_up('avg(produced_units)', 2)} AS avg_output "
+        "FROM current GROUP BY machine_id",
+        "avg_output DESC NULLS LAST, machine_id ASC NULLS LAST", None),
+    "total_defects_by_machine": (
+        "SELECT machine_id, CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects "
+        "FROM current GROUP BY machine_id",
+        "total_defects DESC NULLS LAST, machine_id ASC NULLS LAST", None),
+    "defect_rate_by_shift": (
+        f"SELECT operator_shift, {half_up('avg(defect_flag)', 4)} AS defect_rate "
+        "FROM current GROUP BY operator_shift",
+        "operator_shift ASC NULLS LAST", None),
+    "units_by_plant": (
+        "SELECT plant_id, CAST(sum(produced_units) AS BIGINT) AS total_units "
+        "FROM current GROUP BY plant_id",
+        "total_units DESC NULLS LAST, plant_id ASC NULLS LAST", None),
+    "defective_avg_temp": (
+        f"SELECT {half_up('avg(' + no_nan('furnace_temperature_c') + ')', 2)} AS avg_temp "
+        "FROM current WHERE defect_flag = 1", "", None),
+    "defective_conditions": (
+        f"SELECT {half_up('avg(' + no_nan('furnace_temperature_c') + ')', 2)} AS avg_temp, "
+        f"{half_up('avg(' + no_nan('pressure_bar') + ')', 2)} AS avg_pressure, "
+        f"{half_up('avg(' + no_nan('raw_material_quality') + ')', 2)} AS avg_quality, "
+        f"{half_up('avg(' + no_nan('line_speed_mps') + ')', 2)} AS avg_line_speed "
+        "FROM current WHERE defect_flag = 1", "", None),
+    "production_kpis": (
+        "SELECT CAST(count(*) AS BIGINT) AS total_batches, "
+        "CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects, "
+        f"{half_up('avg(produced_units)', 2)} AS avg_produced_units FROM current", "", None),
+    "top_defect_machine": (
+        "SELECT machine_id, CAST(coalesce(sum(defect_flag), 0) AS BIGINT) AS total_defects "
+        "FROM current GROUP BY machine_id",
+        "total_defects DESC NULLS LAST, machine_id ASC NULLS LAST", 1),
+    "defective_batches_sample": (
+        "SELECT batch_id, machine_id, plant_id, "
+        f"{half_up(no_nan('furnace_temperature_c'), 2)} AS furnace_temperature_c, "
+        f"{half_up(no_nan('pressure_bar'), 2)} AS pressure_bar, "
+        f"{half_up(no_nan('raw_material_quality'), 2)} AS raw_material_quality, "
+        "produced_units FROM current WHERE defect_flag = 1", "batch_id ASC", 10),
+}
+
+# Columns of each analysis result, with True for text and False for numbers.
+ANALYSIS_COLUMNS: dict[str, list[tuple[str, bool]]] = {
+    "avg_output_by_machine": [("machine_id", True), ("avg_output", False)],
+    "total_defects_by_machine": [("machine_id", True), ("total_defects", False)],
+    "defect_rate_by_shift": [("operator_shift", True), ("defect_rate", False)],
+    "units_by_plant": [("plant_id", True), ("total_units", False)],
+    "defective_avg_temp": [("avg_temp", False)],
+    "defective_conditions": [("avg_temp", False), ("avg_pressure", False),
+                             ("avg_quality", False), ("avg_line_speed", False)],
+    "production_kpis": [("total_batches", False), ("total_defects", False),
+                        ("avg_produced_units", False)],
+    "top_defect_machine": [("machine_id", True), ("total_defects", False)],
+    "defective_batches_sample": [("batch_id", False), ("machine_id", True), ("plant_id", True),
+                                 ("furnace_temperature_c", False), ("pressure_bar", False),
+                                 ("raw_material_quality", False), ("produced_units", False)],
+}
+
+
+def analysis_sql(name: str) -> str:
+    body, order, limit = ANALYSIS_SQL[name]
+    text = body + (f" ORDER BY {order}" if order else "") + (f" LIMIT {limit}" if limit else "")
+    return with_current(text)
+
+
+def long_form_sql(names: list[str], tag: str, num_scale: int | None = None) -> str:
+    """Cells of the analyses in `names` as (tag, row_no, column_name,
+    num_value, text_value), over a CTE `current`."""
+    ctes, cells = [], []
+    for name in names:
+        body, order, limit = ANALYSIS_SQL[name]
+        over = f"ORDER BY {order}" if order else ""
+        inner = body + (f" ORDER BY {order}" if order else "") + (f" LIMIT {limit}" if limit else "")
+        ctes.append(f"n_{name} AS (SELECT *, CAST(row_number() OVER ({over}) AS INTEGER) AS row_no "
+                    f"FROM ({inner}))")
+        for col, is_text in ANALYSIS_COLUMNS[name]:
+            num = "CAST(NULL AS DOUBLE)" if is_text else (
+                half_up(f"CAST({col} AS DOUBLE)", num_scale) if num_scale is not None
+                else f"CAST({col} AS DOUBLE)")
+            text = f"CAST({col} AS VARCHAR)" if is_text else "CAST(NULL AS VARCHAR)"
+            cells.append(f"SELECT '{name}' AS {tag}, row_no, '{col}' AS column_name, "
+                         f"{num} AS num_value, {text} AS text_value FROM n_{name}")
+    return ", ".join(ctes), " UNION ALL ".join(cells)
+
+
+AVG_OUTPUT_BY_MACHINE_SQL = analysis_sql("avg_output_by_machine")
+TOTAL_DEFECTS_BY_MACHINE_SQL = analysis_sql("total_defects_by_machine")
+DEFECT_RATE_BY_SHIFT_SQL = analysis_sql("defect_rate_by_shift")
+UNITS_BY_PLANT_SQL = analysis_sql("units_by_plant")
+DEFECTIVE_AVG_TEMP_SQL = analysis_sql("defective_avg_temp")
+DEFECTIVE_CONDITIONS_SQL = analysis_sql("defective_conditions")
+PRODUCTION_KPIS_SQL = analysis_sql("production_kpis")
+TOP_DEFECT_MACHINE_SQL = analysis_sql("top_defect_machine")
+DEFECTIVE_BATCHES_SAMPLE_SQL = analysis_sql("defective_batches_sample")
 PREVIEW_SQL = with_current("SELECT * FROM current ORDER BY batch_id LIMIT 20")
 
-DEFECTIVE_BATCHES_SAMPLE_SQL = with_current(
-    "SELECT batch_id, machine_id, plant_id, "
-    f"{half_up(no_nan('furnace_temperature_c'), 2)} AS furnace_temperature_c, "
-    f"{half_up(no_nan('pressure_bar'), 2)} AS pressure_bar, "
-    f"{half_up(no_nan('raw_material_quality'), 2)} AS raw_material_quality, "
-    "produced_units FROM current WHERE defect_flag = 1 ORDER BY batch_id LIMIT 10")
+_DASHBOARD_CTES, _DASHBOARD_CELLS = long_form_sql(DASHBOARD_REPORTS, "report")
+DASHBOARD_REPORTS_SQL = (f"WITH current AS ({CURRENT_BATCHES_SQL}), {_DASHBOARD_CTES}, "
+                         f"cells AS ({_DASHBOARD_CELLS}) SELECT * FROM cells")
 
 
 def _round_keep_nan(col: str, scale: int) -> str:
