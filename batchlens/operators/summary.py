@@ -36,21 +36,22 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column_name").agg(
-        F.count("value").cast("bigint").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
-def _with_all_columns(spark, stats: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a row of count 0 and null statistics for columns without values."""
-    names = spark.createDataFrame([(i, c) for i, c in enumerate(columns)],
-                                  "column_pos int, column_name string")
-    return F.broadcast(names).join(stats, "column_name", "left")
+def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, mean, std, min and max of every column in one global aggregate
+    over the wide table (partial per task, one row to combine), unpivoted to
+    one row per column; columns without values get count 0 and nulls."""
+    aggs = []
+    for i, c in enumerate(columns):
+        v = nan_to_null(F.col(c).cast("double"))
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    wide = df.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("column_pos"), F.lit(c).alias("column_name"),
+                 F.col(f"n{i}").cast("bigint").alias("count"), F.col(f"m{i}").alias("mean"),
+                 F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+        for i, c in enumerate(columns)])
+    return wide.select(F.inline(rows))
 
 
 def exact_quartiles(values: DataFrame, counts: DataFrame, partitions: int | None = None,
@@ -108,29 +109,22 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True,
     With `exact=False` the quartiles come from `percentile_approx` with the
     given accuracy (rank error at most count / accuracy).
     """
-    spark = df.sparkSession
+    stats = _moments(df, columns)
     values = _long_values(df, columns)
     if exact:
-        stats = _moments(values)
         quart = exact_quartiles(values, stats.select("column_name", "count"))
-        pivot = quart.groupBy("column_name").agg(*[
-            F.max(F.when(F.col("q") == F.lit(q), F.col("value"))).alias(f"p{int(q * 100)}")
-            for q in QUARTILES
-        ])
-        stats = stats.join(pivot, "column_name", "left")
     else:
-        stats = values.groupBy("column_name").agg(
-            F.count("value").cast("bigint").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.percentile_approx("value", list(QUARTILES), accuracy).alias("_pq"),
-        ).select("*", *[F.col("_pq")[i].alias(f"p{int(q * 100)}") for i, q in enumerate(QUARTILES)]).drop("_pq")
-    full = _with_all_columns(spark, stats, columns)
+        quart = values.groupBy("column_name").agg(
+            F.percentile_approx("value", list(QUARTILES), accuracy).alias("_pq")
+        ).select("column_name", F.inline(F.arrays_zip(
+            F.array(*[F.lit(float(q)) for q in QUARTILES]).alias("q"), F.col("_pq").alias("value"))))
+    pivot = quart.groupBy("column_name").agg(*[
+        F.max(F.when(F.col("q") == F.lit(q), F.col("value"))).alias(f"p{int(q * 100)}")
+        for q in QUARTILES
+    ])
+    full = stats.join(pivot, "column_name", "left")
     return (full.select(
-        "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        "column_name", "count",
         *[F.col(c).cast("double").alias(c) for c in SUMMARY_COLUMNS[2:]],
         "column_pos")
         .orderBy("column_pos").drop("column_pos"))

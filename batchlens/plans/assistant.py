@@ -44,11 +44,14 @@ def answer_questions(spark: SparkSession, questions: DataFrame, batches: DataFra
     """Answer every question from current batches; writes the answer cells and
     the answer table under `location` and returns the answer table.
 
-    Current batches are reduced once, with the columns all analyses read;
-    each analysis runs once, however many questions ask for it.
+    Current batches are reduced once, with the columns all analyses read,
+    and stored; each analysis reads that table and runs once, however many
+    questions ask for it.
     """
     needs = sorted({c for name in ANSWERED_INTENTS for c in reports.NEEDS[name]})
-    current = current_batches(batches, ["batch_id", *needs])
+    current_batches(batches, ["batch_id", *needs]).write.mode("overwrite") \
+        .parquet(f"{location}/current_batches")
+    current = spark.read.parquet(f"{location}/current_batches")
     answer_cells(current).write.mode("overwrite").parquet(f"{location}/answer_cells")
     answers = spark.read.parquet(f"{location}/answer_cells")
     small = answers.count() <= BROADCAST_ANSWER_CELLS
