@@ -49,14 +49,14 @@ def answer_questions(spark: SparkSession, questions: DataFrame, batches: DataFra
     questions ask for it.
     """
     needs = sorted({c for name in ANSWERED_INTENTS for c in reports.NEEDS[name]})
-    current_batches(batches, ["batch_id", *needs]).write.mode("overwrite") \
+    current_batches(batches, ["batch_id", *needs]).write.mode("errorifexists") \
         .parquet(f"{location}/current_batches")
     current = spark.read.parquet(f"{location}/current_batches")
-    answer_cells(current).write.mode("overwrite").parquet(f"{location}/answer_cells")
+    answer_cells(current).write.mode("errorifexists").parquet(f"{location}/answer_cells")
     answers = spark.read.parquet(f"{location}/answer_cells")
     small = answers.count() <= BROADCAST_ANSWER_CELLS
     table = attach_answers(question_intents(questions), answers, broadcast_answers=small)
-    table.write.mode("overwrite").parquet(f"{location}/answers")
+    table.write.mode("errorifexists").parquet(f"{location}/answers")
     return spark.read.parquet(f"{location}/answers")
 
 

@@ -15,6 +15,7 @@ from batchlens.operators.longform import to_long
 from batchlens.operators.versions import CURRENT_BATCHES_SQL, current_batches
 from batchlens.plans.reference_sql import half_up, no_nan, with_current
 from batchlens.schema import NUMERIC_COLUMNS
+from batchlens.sources.files import replace_table
 from batchlens.sources.tables import read_batches
 from batchlens.storage import fresh_location
 
@@ -117,13 +118,11 @@ def write_dashboard_reports(current: DataFrame, location: str,
     """Compute each dashboard report from `current`, write each as its own
     catalog table under `location`, and return all of them in long form:
     report, row_no, column_name, num_value, text_value."""
-    spark = current.sparkSession
     longs = []
     for name in DASHBOARD_REPORTS:
         result = reports.ANALYSES[name](current)
         table = f"{table_prefix}{name}"
-        result.write.mode("overwrite").option("path", f"{location}/{name}").saveAsTable(table)
-        written = spark.table(table)
+        written = replace_table(result, table, f"{location}/{name}")
         longs.append(to_long(written, reports.order_columns(name))
                      .select(F.lit(name).alias("report"), "*"))
     out = longs[0]
@@ -142,7 +141,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     location = fresh_location(spark, "dashboard_reports")
     needs = sorted({c for name in DASHBOARD_REPORTS for c in reports.NEEDS[name]})
     current = current_batches(read_batches(spark, data_dir), ["batch_id", *needs])
-    current.write.mode("overwrite").parquet(f"{location}/current_batches")
+    current.write.mode("errorifexists").parquet(f"{location}/current_batches")
     current = spark.read.parquet(f"{location}/current_batches")
     return write_dashboard_reports(current, location)
 

@@ -118,20 +118,18 @@ def write_validation(batches: DataFrame, location: str, prefix: str) -> DataFram
     spark = batches.sparkSession
     checked = with_issues(distinct_versions(batches)).select(
         *BATCH_VERSION_COLUMNS, "issues", "is_valid")
-    checked.write.mode("overwrite").partitionBy("is_valid").parquet(location)
+    checked.write.mode("errorifexists").partitionBy("is_valid").parquet(f"{location}/checked")
     for name, part, columns in [
         (f"{prefix}_clean", "is_valid=true", BATCH_VERSION_COLUMNS),
         (f"{prefix}_quarantine", "is_valid=false", [*BATCH_VERSION_COLUMNS, "issues"]),
     ]:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        try:
-            spark.catalog.createTable(name, path=f"{location}/{part}", source="parquet",
-                                      schema=checked.select(*columns).schema)
-        except Exception:
-            # A side without rows has no folder; register it empty.
-            checked.select(*columns).limit(0).write.mode("overwrite") \
-                .option("path", f"{location}/{part}").saveAsTable(name)
-    stored = spark.read.parquet(location)
+        side = f"{location}/checked/{part}"
+        if not files.stored_at(spark, side):
+            # A side without rows has no folder; give it an empty one.
+            side = f"{location}/empty/{part}"
+            checked.select(*columns).limit(0).write.mode("errorifexists").parquet(side)
+        files.point_table(spark, name, side)
+    stored = spark.read.parquet(f"{location}/checked")
     return stored.select("batch_id", "recorded_at", F.col("is_valid").cast("boolean").alias("is_valid"),
                          "issues")
 

@@ -278,7 +278,7 @@ def score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_or_fit(spark, data_dir)
     current = current_batches(read_batches(spark, data_dir), ["batch_id", *FEATURES, LABEL])
     location = fresh_location(spark, "score_batches")
-    score_current_batches(model, current).write.mode("overwrite").parquet(location)
+    score_current_batches(model, current).write.mode("errorifexists").parquet(location)
     return spark.read.parquet(location)
 
 

@@ -9,6 +9,8 @@ keep microseconds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -30,8 +32,10 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as a CSV folder with a header, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write `df` as a new CSV folder with a header. An existing folder is
+    never overwritten or deleted: writing to it again fails, so the folder
+    always holds exactly one copy."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -48,17 +52,35 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make the catalog table `name` read the Parquet data at `path`.
+
+    An existing external table is re-registered (dropping an external table
+    removes only its catalog entry, never its files); a managed table, whose
+    files the catalog owns, is refused rather than deleted.
+    """
+    if spark.catalog.tableExists(name):
+        table = spark.catalog.getTable(name)
+        if (table.tableType or "").upper() != "EXTERNAL":
+            raise ValueError(f"table {name} is managed; it is not replaced, to keep its files")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
+
+
+def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Replace the catalog table `name` with the rows of `df`, whether or not it
-    existed; stored as Parquet at `path` when given. Returns the table."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    existed. The rows go to a new folder under `location`, and the table is
+    pointed at it; earlier versions stay where they are, so nothing is
+    deleted and readers of the old version are not cut off. Returns the
+    table."""
+    spark = df.sparkSession
+    path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return point_table(spark, name, path)
 
 
-def _stored_at(spark: SparkSession, path: str) -> bool:
+def stored_at(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -75,7 +97,7 @@ def ensure_table(spark: SparkSession, name: str, path: str, load) -> DataFrame:
     """
     if spark.catalog.tableExists(name):
         return spark.table(name)
-    if _stored_at(spark, path):
+    if stored_at(spark, path):
         spark.catalog.createTable(name, path=path, source="parquet")
         return spark.table(name)
     load().write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(name)

@@ -128,7 +128,8 @@ def test_csv_round_trip_keeps_every_value(spark, odd, scratch):
     df = spark.read.parquet(f"{odd}/batches.parquet")
     path = f"{scratch}/csv-{uuid.uuid4().hex}"
     files.write_csv(df, path)
-    files.write_csv(df, path)  # writing twice leaves one copy
+    with pytest.raises(Exception):
+        files.write_csv(df, path)  # a written folder is never overwritten
     back = files.read_csv(spark, path, BATCH_VERSION_SCHEMA)
     assert back.schema == BATCH_VERSION_SCHEMA
     assert back.count() == df.count()

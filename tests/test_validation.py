@@ -29,3 +29,25 @@ def test_matches_reference_sql_and_writes_tables(spark, odd):
     got = loading.validate_batches(spark, odd)
     want = duck(odd).execute(loading.VALIDATE_BATCHES_SQL).fetchall()
     assert multiset(got.collect()) == multiset(want)
+
+
+def test_all_valid_feed_gives_empty_quarantine(spark, scratch):
+    import uuid
+    feed = batch_rows(spark, [{"batch_id": 1}, {"batch_id": 2}])
+    prefix = f"v_{uuid.uuid4().hex[:8]}"
+    out = loading.write_validation(feed, f"{scratch}/{prefix}", prefix).collect()
+    assert sorted((r.batch_id, r.is_valid) for r in out) == [(1, True), (2, True)]
+    assert spark.table(f"{prefix}_clean").count() == 2
+    assert spark.table(f"{prefix}_quarantine").count() == 0
+
+
+def test_managed_table_is_not_replaced(spark):
+    import uuid
+
+    import pytest
+    from batchlens.sources import files
+    name = f"m_{uuid.uuid4().hex[:8]}"
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError):
+        files.point_table(spark, name, "/nowhere")
+    assert spark.table(name).count() == 3
