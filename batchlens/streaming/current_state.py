@@ -4,26 +4,36 @@ figures up to date as batch versions stream in.
 The feed is read with Structured Streaming; each micro-batch is merged into a
 current-state table by batch_id in `foreachBatch`:
 
-* the target is partitioned into hash buckets of batch_id;
+* the table is split into hash buckets of batch_id;
 * an increment is first reduced to its latest version per batch, then only
   the buckets it touches are read, merged (latest recorded_at wins; exact
-  repeats and older versions change nothing) and rewritten with dynamic
-  partition overwrite; other buckets are not touched;
+  repeats and older versions change nothing) and written as a new version
+  of those buckets; other buckets are not touched;
 * per-bucket partial aggregates (defects per machine, batch count, defect
-  sum, unit sum and count) are recomputed from the merged buckets and
-  rewritten the same way, so a batch moved to another machine by a
-  correction leaves its old machine.
-
-Every step is a pure function of the increment and the stored buckets, so a
-micro-batch replayed after a failure writes the same files again: stops and
-restarts neither lose nor double a batch, and the stream's checkpoint resumes
-from the last committed offset.
+  sum, unit sum and count) are computed from the merged buckets and written
+  with them, so a batch moved to another machine by a correction leaves its
+  old machine;
+* a commit record lists the buckets the micro-batch wrote; it is written
+  last, and readers take, for each bucket, the newest committed version.
+
+Nothing is overwritten or deleted: every attempt writes new folders, and an
+attempt that fails before its commit record is never read. A micro-batch
+replayed after a failure merges to the same rows, so stops and restarts
+neither lose nor double a batch, and the stream's checkpoint resumes from
+the last committed offset. Superseded bucket versions stay in place until a
+maintenance job removes them.
+
+Layout under the root: `current/`, `machine_totals/`, `kpi_totals/` and
+`commits/`, each as `epoch=E/attempt=A/bucket=B`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from batchlens.functions.numeric import round_half_up
@@ -40,82 +50,94 @@ def bucket_of(key: str = KEY, buckets: int = 64):
 
 
 class CurrentStateSink:
-    """`foreachBatch` function that upserts batch versions into `root`.
-
-    Layout under `root`: `current/` (one row per batch, partitioned by
-    bucket), `machine_totals/` and `kpi_totals/` (partial aggregates per
-    bucket).
-    """
+    """`foreachBatch` function that upserts batch versions under `root`."""
 
     def __init__(self, root: str, buckets: int = 64):
         self.root = root.rstrip("/")
         self.buckets = buckets
 
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
-
-    @property
-    def machine_path(self) -> str:
-        return f"{self.root}/machine_totals"
-
-    @property
-    def kpi_path(self) -> str:
-        return f"{self.root}/kpi_totals"
+    def _part(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-    def _stored(self, spark: SparkSession, touched: list[int]) -> DataFrame | None:
+    def committed(self, spark: SparkSession) -> list[tuple[int, int, str]]:
+        """(bucket, epoch, attempt) of the newest committed version of every
+        bucket; at most one row per bucket."""
         try:
-            stored = spark.read.parquet(self.current_path)
+            commits = spark.read.parquet(self._part("commits"))
         except AnalysisException:
+            return []
+        latest = commits.groupBy(BUCKET).agg(
+            F.max(F.struct(F.col("epoch").cast("bigint").alias("epoch"),
+                           F.col("attempt").cast("string").alias("attempt"))).alias("v"))
+        return [(r[BUCKET], r["v"]["epoch"], r["v"]["attempt"]) for r in latest.collect()]
+
+    def _read(self, spark: SparkSession, name: str, versions) -> DataFrame | None:
+        if not versions:
             return None
-        return stored.where(F.col(BUCKET).isin(touched)).select(*BATCH_VERSION_COLUMNS, BUCKET)
+        base = self._part(name)
+        paths = [f"{base}/epoch={e}/attempt={a}/{BUCKET}={b}" for b, e, a in versions]
+        return (spark.read.option("basePath", base).parquet(*paths)
+                .withColumn(BUCKET, F.col(BUCKET).cast("int")))
 
     def __call__(self, increment: DataFrame, epoch_id: int) -> None:
         spark = increment.sparkSession
         ensure_checkpoint_dir(spark)
         latest = (latest_versions(increment.select(*BATCH_VERSION_COLUMNS))
                   .withColumn(BUCKET, bucket_of(KEY, self.buckets))
-                  .select(*BATCH_VERSION_COLUMNS, BUCKET))
-        latest = latest.checkpoint(eager=True)
+                  .select(*BATCH_VERSION_COLUMNS, BUCKET)
+                  .checkpoint(eager=True))
         # Bucket ids only: at most `buckets` small integers.
-        touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
+        touched = sorted(r[0] for r in latest.select(BUCKET).distinct().collect())
         if not touched:
             return
-        stored = self._stored(spark, touched)
+        versions = [v for v in self.committed(spark) if v[0] in set(touched)]
+        stored = self._read(spark, "current", versions)
         if stored is None:
             merged = latest
         else:
-            # Materialise before overwriting the buckets it was read from.
-            merged = latest_versions(stored.unionByName(latest), [*BATCH_VERSION_COLUMNS[1:], BUCKET]) \
+            merged = latest_versions(stored.select(*BATCH_VERSION_COLUMNS, BUCKET).unionByName(latest),
+                                     [*BATCH_VERSION_COLUMNS[1:], BUCKET]) \
                 .select(*BATCH_VERSION_COLUMNS, BUCKET).checkpoint(eager=True)
-        self._overwrite(merged, self.current_path)
-        machine = merged.groupBy(BUCKET, "machine_id").agg(
-            F.coalesce(F.sum("defect_flag"), F.lit(0)).cast("bigint").alias("total_defects"))
-        self._overwrite(machine, self.machine_path)
-        kpis = merged.groupBy(BUCKET).agg(
+        attempt = uuid.uuid4().hex
+        where = f"epoch={epoch_id}/attempt={attempt}"
+        self._write(merged, "current", where)
+        self._write(merged.groupBy(BUCKET, "machine_id").agg(
+            F.coalesce(F.sum("defect_flag"), F.lit(0)).cast("bigint").alias("total_defects")),
+            "machine_totals", where)
+        self._write(merged.groupBy(BUCKET).agg(
             F.count(F.lit(1)).cast("bigint").alias("batches"),
             F.coalesce(F.sum("defect_flag"), F.lit(0)).cast("bigint").alias("defects"),
             F.sum("produced_units").cast("bigint").alias("units"),
-            F.count("produced_units").cast("bigint").alias("unit_rows"))
-        self._overwrite(kpis, self.kpi_path)
+            F.count("produced_units").cast("bigint").alias("unit_rows")),
+            "kpi_totals", where)
+        commit = spark.createDataFrame([(b,) for b in touched],
+                                       T.StructType([T.StructField(BUCKET, T.IntegerType())]))
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._part('commits')}/{where}")
 
-    @staticmethod
-    def _overwrite(df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+    def _write(self, df: DataFrame, name: str, where: str) -> None:
+        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self._part(name)}/{where}")
 
     # Readers of the maintained tables.
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.current_path).select(*BATCH_VERSION_COLUMNS)
+        df = self._read(spark, "current", self.committed(spark))
+        if df is None:
+            return spark.createDataFrame([], BATCH_VERSION_SCHEMA)
+        return df.select(*BATCH_VERSION_COLUMNS)
 
     def defects_by_machine(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.parquet(self.machine_path).groupBy("machine_id")
+        df = self._read(spark, "machine_totals", self.committed(spark))
+        if df is None:
+            return spark.createDataFrame([], "machine_id string, total_defects bigint")
+        return (df.groupBy("machine_id")
                 .agg(F.sum("total_defects").cast("bigint").alias("total_defects"))
                 .orderBy(F.col("total_defects").desc_nulls_last(), F.col("machine_id").asc_nulls_last()))
 
     def production_kpis(self, spark: SparkSession) -> DataFrame:
-        totals = spark.read.parquet(self.kpi_path).agg(
+        df = self._read(spark, "kpi_totals", self.committed(spark))
+        if df is None:
+            df = spark.createDataFrame([], "batches bigint, defects bigint, units bigint, unit_rows bigint")
+        totals = df.agg(
             F.coalesce(F.sum("batches"), F.lit(0)).cast("bigint").alias("total_batches"),
             F.coalesce(F.sum("defects"), F.lit(0)).cast("bigint").alias("total_defects"),
             F.sum("units").alias("_units"), F.sum("unit_rows").alias("_unit_rows"))

@@ -75,3 +75,18 @@ def test_question_stream_no_loss_no_doubles(spark, odd, scratch):
     got = spark.read.parquet(target)
     assert got.count() == questions.count()
     assert multiset(got.collect()) == multiset(question_intents(questions).collect())
+
+
+def test_uncommitted_attempt_is_never_read(spark, scratch):
+    from helpers import batch_rows
+    feed = batch_rows(spark, [{"batch_id": i, "defect_flag": i % 2} for i in range(1, 9)])
+    source = f"{scratch}/unc-{uuid.uuid4().hex}"
+    feed.coalesce(1).write.parquet(source)
+    sink = CurrentStateSink(f"{scratch}/unc-state-{uuid.uuid4().hex}", buckets=4)
+    run_current_state(spark, source, sink, f"{scratch}/unc-ckpt-{uuid.uuid4().hex}")
+    before = multiset(sink.current(spark).collect())
+    # An attempt that died before its commit record: rows that must not count.
+    junk = batch_rows(spark, [{"batch_id": 1, "defect_flag": 1, "machine_id": "M9"}]).withColumn("bucket", F.lit(0))
+    junk.write.partitionBy("bucket").parquet(f"{sink.root}/current/epoch=7/attempt=dead")
+    assert multiset(sink.current(spark).collect()) == before
+    assert sink.production_kpis(spark).collect()[0].total_batches == 8
