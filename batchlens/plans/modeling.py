@@ -9,6 +9,9 @@ dashboard did with its cached model.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,17 +100,25 @@ def balanced_model_path(spark: SparkSession, data_dir: str) -> str:
                            repr(sorted(M.BALANCED_FOREST.items())))
 
 
+# Models this process has loaded or saved, by folder: a forest is reused by
+# later jobs of the session instead of being read again.
+_MODELS: dict[str, PipelineModel] = {}
+
+
 def _save(model: PipelineModel, path: str) -> PipelineModel:
-    model.write().overwrite().save(path)
+    """Save `model` as a new version under `path` and record it in the
+    folder's registry (an append-only table of versions); earlier versions
+    are kept."""
+    spark = SparkSession.getActiveSession()
+    saved_ns = time.time_ns()
+    version = f"{path}/v-{saved_ns}-{uuid.uuid4().hex[:8]}"
+    model.write().save(version)
+    entry = spark.createDataFrame([(version, saved_ns)], "path string, saved_ns bigint")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/registry")
     _MODELS[path] = model
     return model
 
 
-# Models this process has loaded or saved, by path: a loaded forest is
-# reused by later jobs of the session instead of being read again.
-_MODELS: dict[str, PipelineModel] = {}
-
-
 def fit_and_save(spark: SparkSession, data_dir: str, path: str,
                  split: DataFrame | None = None) -> PipelineModel:
     split = split if split is not None else _stored_split(spark, data_dir)
@@ -115,9 +126,14 @@ def fit_and_save(spark: SparkSession, data_dir: str, path: str,
 
 
 def load_model(path: str) -> PipelineModel:
-    """The saved model at `path` (read once per process)."""
+    """The newest saved version under `path` (read once per process)."""
     if path not in _MODELS:
-        _MODELS[path] = PipelineModel.load(path)
+        spark = SparkSession.getActiveSession()
+        newest = (spark.read.parquet(f"{path}/registry")
+                  .orderBy(F.col("saved_ns").desc(), F.col("path").desc()).first())
+        if newest is None:
+            raise FileNotFoundError(f"no saved model under {path}")
+        _MODELS[path] = PipelineModel.load(newest["path"])
     return _MODELS[path]
 
 
@@ -192,7 +208,9 @@ def model_reuse(spark: SparkSession, data_dir: str, refit: bool = False) -> Data
     """Score the test side with the saved forest, loaded instead of refitted."""
     path = dashboard_model_path(spark, data_dir)
     load_or_fit(spark, data_dir, path, refit=refit)
-    loaded = PipelineModel.load(path)
+    # A later job: read the saved version back instead of the fitted object.
+    _MODELS.pop(path, None)
+    loaded = load_model(path)
     return M.predict(loaded, _test_side(spark, data_dir), keep=["batch_id", LABEL])
 
 
