@@ -79,10 +79,14 @@ def exact_test_split(rows: DataFrame, key: str = KEY, test_share: float = TEST_S
     counts (at most `buckets` rows) finds the one bucket where the test side
     ends, and only that bucket's rows are ranked.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
+    # Keys with their draw and bucket are stored once: the cut is found from
+    # them and every side is read from them, without recomputing the rows.
     tagged = (rows.select(key)
               .withColumn("_u", keyed_uniform(key, "split", seed))
-              .withColumn("_bucket", F.floor(F.col("_u") * F.lit(float(buckets))).cast("int")))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_bucket", F.floor(F.col("_u") * F.lit(float(buckets))).cast("int"))
+              .checkpoint(eager=True))
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     need = F.ceil(F.lit(float(test_share)) * counts.agg(F.sum("_n")).scalar()).cast("bigint")
     running = counts.withColumn("_upto", F.sum("_n").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -102,7 +106,10 @@ def exact_test_split(rows: DataFrame, key: str = KEY, test_share: float = TEST_S
 
 def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced weight per class present: label, rows, weight = n / (k * n_c)."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    ensure_checkpoint_dir(train.sparkSession)
+    # One row per class, stored once for the three uses below.
+    counts = (train.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+              .checkpoint(eager=True))
     n = counts.agg(F.sum("rows")).scalar()
     k = counts.agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("weight", n.cast("double") / (k.cast("double") * F.col("rows").cast("double")))
