@@ -160,3 +160,24 @@ ANALYSES = {
     "top_defect_machine": top_defect_machine,
     "defective_batches_sample": defective_batches_sample,
 }
+
+
+def late_arrivals_by_plant(batches: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """How late batch versions reach the store, per plant: versions (distinct
+    batch_id and recorded_at), late_versions (recorded more than
+    `late_after_days` days after the production day), late_share at 4 dp and
+    max_delay_days. Highest late share first, ties by plant, null plant last.
+
+    Copies are one version; the distinct runs on four narrow columns and
+    combines map-side before its shuffle.
+    """
+    versions = batches.select("batch_id", "recorded_at", "plant_id", "production_date").distinct()
+    delay = F.datediff(F.to_date(F.col("recorded_at")), F.col("production_date"))
+    out = versions.groupBy("plant_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.sum(F.when(delay > F.lit(late_after_days), 1).otherwise(0)).cast("bigint").alias("late_versions"),
+        F.max(delay).cast("bigint").alias("max_delay_days"))
+    out = out.withColumn("late_share", round_half_up(
+        F.col("late_versions").cast("double") / F.col("versions").cast("double"), 4))
+    return (out.select("plant_id", "versions", "late_versions", "late_share", "max_delay_days")
+            .orderBy(F.col("late_share").desc_nulls_last(), F.col("plant_id").asc_nulls_last()))

@@ -84,6 +84,12 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return reports.preview(current_batches(batches.where(F.col("batch_id") <= cutoff)), n)
 
 
+def late_arrivals_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of batch versions per plant that reached the store more than a
+    day after their production day."""
+    return reports.late_arrivals_by_plant(read_batches(spark, data_dir))
+
+
 def round_float_columns(spark: SparkSession, data_dir: str, scale: int = 4) -> DataFrame:
     """All batch versions with every double rounded half up to `scale` places."""
     return reports.round_float_columns(read_batches(spark, data_dir), scale)
@@ -245,6 +251,16 @@ TOP_DEFECT_MACHINE_SQL = analysis_sql("top_defect_machine")
 DEFECTIVE_BATCHES_SAMPLE_SQL = analysis_sql("defective_batches_sample")
 PREVIEW_SQL = with_current("SELECT * FROM current ORDER BY batch_id LIMIT 20")
 
+LATE_ARRIVALS_BY_PLANT_SQL = (
+    "WITH v AS (SELECT DISTINCT batch_id, recorded_at, plant_id, production_date FROM batches), "
+    "d AS (SELECT plant_id, date_diff('day', production_date, CAST(recorded_at AS DATE)) AS delay FROM v), "
+    "g AS (SELECT plant_id, CAST(count(*) AS BIGINT) AS versions, "
+    "CAST(sum(CASE WHEN delay > 1 THEN 1 ELSE 0 END) AS BIGINT) AS late_versions, "
+    "CAST(max(delay) AS BIGINT) AS max_delay_days FROM d GROUP BY plant_id) "
+    f"SELECT plant_id, versions, late_versions, "
+    f"{half_up('CAST(late_versions AS DOUBLE) / CAST(versions AS DOUBLE)', 4)} AS late_share, "
+    "max_delay_days FROM g ORDER BY late_share DESC NULLS LAST, plant_id NULLS LAST")
+
 _DASHBOARD_CTES, _DASHBOARD_CELLS = long_form_sql(DASHBOARD_REPORTS, "report")
 DASHBOARD_REPORTS_SQL = (f"WITH current AS ({CURRENT_BATCHES_SQL}), {_DASHBOARD_CTES}, "
                          f"cells AS ({_DASHBOARD_CELLS}) SELECT * FROM cells")

@@ -136,7 +136,7 @@ def test_preview_takes_lowest_current_ids(spark, odd):
 @pytest.mark.parametrize("name", [
     "AVG_OUTPUT_BY_MACHINE", "TOTAL_DEFECTS_BY_MACHINE", "DEFECT_RATE_BY_SHIFT", "UNITS_BY_PLANT",
     "DEFECTIVE_AVG_TEMP", "DEFECTIVE_CONDITIONS", "PRODUCTION_KPIS", "TOP_DEFECT_MACHINE",
-    "PREVIEW", "DEFECTIVE_BATCHES_SAMPLE", "ROUND_FLOAT_COLUMNS",
+    "PREVIEW", "DEFECTIVE_BATCHES_SAMPLE", "ROUND_FLOAT_COLUMNS", "LATE_ARRIVALS_BY_PLANT",
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
@@ -171,3 +171,17 @@ def test_dashboard_reports_equal_single_queries(spark, sf001):
                 else:
                     assert text is None and num == pytest.approx(float(value))
     assert spark.catalog.tableExists("dashboard_production_kpis")
+
+
+def test_late_arrivals_hand_case(spark):
+    d0 = dt.date(2024, 3, 1)
+    t = dt.datetime(2024, 3, 1, 20)
+    feed = batch_rows(spark, [
+        {"batch_id": 1, "production_date": d0, "recorded_at": t, "plant_id": "Plant_A"},
+        {"batch_id": 1, "production_date": d0, "recorded_at": t, "plant_id": "Plant_A"},
+        {"batch_id": 2, "production_date": d0, "recorded_at": t + dt.timedelta(days=1), "plant_id": "Plant_A"},
+        {"batch_id": 3, "production_date": d0, "recorded_at": t + dt.timedelta(days=5), "plant_id": "Plant_A"},
+        {"batch_id": 4, "production_date": d0, "recorded_at": t, "plant_id": None},
+    ])
+    rows = [tuple(r) for r in reports.late_arrivals_by_plant(feed).collect()]
+    assert rows == [("Plant_A", 3, 1, 0.3333, 5), (None, 1, 0, 0.0, 0)]
