@@ -4,9 +4,9 @@ Training rows are current batches whose five features and label are present
 (non-null, not NaN). A row's side of the split comes from a keyed draw on
 its batch_id, so it never depends on other rows, row order or partitioning.
 Forests are MLlib pipelines (VectorAssembler + RandomForestClassifier); the
-training set is hash-partitioned by batch_id into a fixed number of
-partitions and sorted within them, so refitting the same rows gives the same
-trees on any cluster.
+training set is hash-partitioned by batch_id into a number of partitions set
+by the row count and the cluster's cores, and sorted within them, so
+refitting the same rows on the same cluster gives the same trees.
 """
 
 from __future__ import annotations
@@ -129,6 +129,18 @@ def _require_two_classes(train: DataFrame, label: str) -> None:
                          "a defect forest needs both sound and defective batches")
 
 
+# Training rows per partition beyond which more partitions are used.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """One partition per core of the cluster, and more for large inputs (one
+    per million rows), so every tree-building pass keeps all cores busy
+    without scheduling thousands of tiny tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, -(-rows // ROWS_PER_TRAINING_PARTITION))
+
+
 def _stable_layout(train: DataFrame, key: str, partitions: int) -> DataFrame:
     """Fixed partition count and row order, so bootstrap samples repeat."""
     return train.repartition(partitions, key).sortWithinPartitions(key)
@@ -142,7 +154,7 @@ def fit_forest(train: DataFrame, params: dict, features: Sequence[str] = FEATURE
     ensure_checkpoint_dir(spark)
     _require_two_classes(train, label)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = training_partitions(spark, train.count())
     data = _stable_layout(train, key, partitions).persist()
     try:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")

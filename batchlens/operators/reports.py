@@ -32,6 +32,7 @@ NEEDS: dict[str, list[str]] = {
         "machine_id", "plant_id", "furnace_temperature_c", "pressure_bar",
         "raw_material_quality", "produced_units", "defect_flag",
     ],
+    "defect_rate_by_plant_and_shift": ["plant_id", "operator_shift", "defect_flag"],
 }
 
 # Result order of each analysis, as (column, descending) pairs; keys last.
@@ -181,3 +182,13 @@ def late_arrivals_by_plant(batches: DataFrame, late_after_days: int = 1) -> Data
         F.col("late_versions").cast("double") / F.col("versions").cast("double"), 4))
     return (out.select("plant_id", "versions", "late_versions", "late_share", "max_delay_days")
             .orderBy(F.col("late_share").desc_nulls_last(), F.col("plant_id").asc_nulls_last()))
+
+
+def defect_rate_by_plant_and_shift(current: DataFrame) -> DataFrame:
+    """Share of inspected batches flagged defective per plant and shift, at
+    4 dp; keys as stored, null its own group; ordered by plant, then shift,
+    nulls last."""
+    return (current.groupBy("plant_id", "operator_shift")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("batches"),
+                 round_half_up(F.avg("defect_flag"), 4).alias("defect_rate"))
+            .orderBy(F.col("plant_id").asc_nulls_last(), F.col("operator_shift").asc_nulls_last()))

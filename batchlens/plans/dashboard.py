@@ -84,6 +84,12 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return reports.preview(current_batches(batches.where(F.col("batch_id") <= cutoff)), n)
 
 
+def defect_rate_by_plant_and_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of defective batches per plant and operator shift."""
+    return reports.defect_rate_by_plant_and_shift(
+        _current(spark, data_dir, "defect_rate_by_plant_and_shift"))
+
+
 def late_arrivals_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of batch versions per plant that reached the store more than a
     day after their production day."""
@@ -251,6 +257,11 @@ TOP_DEFECT_MACHINE_SQL = analysis_sql("top_defect_machine")
 DEFECTIVE_BATCHES_SAMPLE_SQL = analysis_sql("defective_batches_sample")
 PREVIEW_SQL = with_current("SELECT * FROM current ORDER BY batch_id LIMIT 20")
 
+DEFECT_RATE_BY_PLANT_AND_SHIFT_SQL = with_current(
+    "SELECT plant_id, operator_shift, CAST(count(*) AS BIGINT) AS batches, "
+    f"{half_up('avg(defect_flag)', 4)} AS defect_rate FROM current "
+    "GROUP BY plant_id, operator_shift ORDER BY plant_id NULLS LAST, operator_shift NULLS LAST")
+
 LATE_ARRIVALS_BY_PLANT_SQL = (
     "WITH v AS (SELECT DISTINCT batch_id, recorded_at, plant_id, production_date FROM batches), "
     "d AS (SELECT plant_id, date_diff('day', production_date, CAST(recorded_at AS DATE)) AS delay FROM v), "

@@ -137,6 +137,7 @@ def test_preview_takes_lowest_current_ids(spark, odd):
     "AVG_OUTPUT_BY_MACHINE", "TOTAL_DEFECTS_BY_MACHINE", "DEFECT_RATE_BY_SHIFT", "UNITS_BY_PLANT",
     "DEFECTIVE_AVG_TEMP", "DEFECTIVE_CONDITIONS", "PRODUCTION_KPIS", "TOP_DEFECT_MACHINE",
     "PREVIEW", "DEFECTIVE_BATCHES_SAMPLE", "ROUND_FLOAT_COLUMNS", "LATE_ARRIVALS_BY_PLANT",
+    "DEFECT_RATE_BY_PLANT_AND_SHIFT",
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
