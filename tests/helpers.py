@@ -8,6 +8,7 @@ from collections import Counter
 
 from batchlens.schema import BATCH_VERSION_COLUMNS, BATCH_VERSION_SCHEMA
 
+# Column values of a made-up batch, used for rows the tests build.
 BASE = {
     "production_date": dt.date(2024, 1, 1),
     "plant_id": "Plant_A",

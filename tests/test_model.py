@@ -93,6 +93,7 @@ REQUEST_COLUMNS = "request_id bigint, furnace_temperature_c double, pressure_bar
 
 
 def test_form_defaults_and_bounds(spark):
+    # Scoring requests made up for the test.
     rows = [
         (1, 1500.0, 3.0, 0.85, 5.0, 60.0, "Day"),
         (2, None, None, None, None, None, "Night"),
@@ -108,6 +109,7 @@ def test_form_defaults_and_bounds(spark):
 
 
 def test_rule_score_boundaries(spark):
+    # Made-up requests on and around each rule threshold.
     rows = [
         (1, 1500.0, 3.0, 0.85, 5.0, 60.0, "Day"),
         (2, 1550.0, 4.0, 0.80, 5.0, 60.0, "Night"),

@@ -85,7 +85,8 @@ def test_uncommitted_attempt_is_never_read(spark, scratch):
     sink = CurrentStateSink(f"{scratch}/unc-state-{uuid.uuid4().hex}", buckets=4)
     run_current_state(spark, source, sink, f"{scratch}/unc-ckpt-{uuid.uuid4().hex}")
     before = multiset(sink.current(spark).collect())
-    # An attempt that died before its commit record: rows that must not count.
+    # Made-up rows of an attempt that died before its commit record; they
+    # must not count.
     junk = batch_rows(spark, [{"batch_id": 1, "defect_flag": 1, "machine_id": "M9"}]).withColumn("bucket", F.lit(0))
     junk.write.partitionBy("bucket").parquet(f"{sink.root}/current/epoch=7/attempt=dead")
     assert multiset(sink.current(spark).collect()) == before
