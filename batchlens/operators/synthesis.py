@@ -32,7 +32,7 @@ class ColumnSpec:
     params: dict = field(default_factory=dict)
 
 
-# The batch record's columns as the factory simulation draws them.
+# Default synthetic columns: the batch record's columns and their domains.
 DEFAULT_SPEC: tuple[ColumnSpec, ...] = (
     ColumnSpec("production_date", "date_offset", {"start": "2024-01-01", "days": 365}),
     ColumnSpec("plant_id", "category", {"values": ["Plant_A", "Plant_B"]}),

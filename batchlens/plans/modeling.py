@@ -3,8 +3,8 @@
 The dashboard forest is fitted on the training side of the split and saved
 under the output root, one model per training data folder. Jobs that only
 use the forest (accuracy, report, importances, scoring) load the saved model
-and fit it only when none is saved yet, so a session fits it once, as the
-dashboard did with its cached model.
+and fit it only when none is saved yet, so a session fits it once and every
+job scores with the same forest.
 """
 
 from __future__ import annotations
