@@ -91,3 +91,19 @@ def test_uncommitted_attempt_is_never_read(spark, scratch):
     junk.write.partitionBy("bucket").parquet(f"{sink.root}/current/epoch=7/attempt=dead")
     assert multiset(sink.current(spark).collect()) == before
     assert sink.production_kpis(spark).collect()[0].total_batches == 8
+
+
+def test_request_stream_matches_batch_scoring(spark, sf0001, scratch):
+    from batchlens.plans.modeling import load_or_fit, score_requests
+    from batchlens.streaming.appends import verdict_stream
+    requests = spark.read.parquet(f"{sf0001}/scoring_requests.parquet")
+    source = _split_into_files(spark, requests, f"{scratch}/r-{uuid.uuid4().hex}", 3,
+                               ["requested_at", "request_id"])
+    model = load_or_fit(spark, sf0001)
+    target = f"{scratch}/r-out-{uuid.uuid4().hex}"
+    ckpt = f"{scratch}/r-ckpt-{uuid.uuid4().hex}"
+    for _ in range(2):
+        run_append(verdict_stream(spark, source, model, max_files_per_trigger=2), target, ckpt)
+    got = spark.read.parquet(target)
+    assert got.count() == requests.count()
+    assert multiset(got.collect()) == multiset(score_requests(model, requests).collect())
