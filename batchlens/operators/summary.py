@@ -128,3 +128,29 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True,
         *[F.col(c).cast("double").alias(c) for c in SUMMARY_COLUMNS[2:]],
         "column_pos")
         .orderBy("column_pos").drop("column_pos"))
+
+
+def numeric_profile_by_group(df: DataFrame, group: str, columns: Sequence[str],
+                             accuracy: int = 10000) -> DataFrame:
+    """The numeric summary per value of `group` (null a group of its own):
+    group, column_name, count, mean, std, min, p25, p50, p75, max, with
+    approximate quartiles. Each (group, column) keeps a quantile sketch of
+    fixed size that is merged map-side, so a group holding most rows costs
+    no more memory than a small one."""
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("value"))
+        for c in columns
+    ])
+    values = df.select(group, F.inline(pairs)).where(F.col("value").isNotNull())
+    stats = values.groupBy(group, "column_name").agg(
+        F.count("value").cast("bigint").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.percentile_approx("value", list(QUARTILES), accuracy).alias("_pq"),
+        F.max("value").alias("max"))
+    position = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return (stats.select(group, "column_name", "count", "mean", "std", "min",
+                         *[F.col("_pq")[i].alias(f"p{int(q * 100)}") for i, q in enumerate(QUARTILES)],
+                         "max", position.alias("_pos"))
+            .orderBy(F.col(group).asc_nulls_last(), "_pos").drop("_pos"))

@@ -114,6 +114,14 @@ def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.numeric_summary(current, NUMERIC_COLUMNS, exact=False)
 
 
+def numeric_profile_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric profile of current batches per machine, with approximate
+    quartiles, to compare machines' process conditions."""
+    current = current_batches(read_batches(spark, data_dir),
+                              ["batch_id", "machine_id", *NUMERIC_COLUMNS[1:]])
+    return summary.numeric_profile_by_group(current, "machine_id", NUMERIC_COLUMNS[1:])
+
+
 # The five menu analyses and the three KPIs, as written by dashboard_reports.
 DASHBOARD_REPORTS = [
     "avg_output_by_machine",

@@ -90,3 +90,23 @@ def test_approximate_quartiles_stay_within_rank_bound(spark, sf001):
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks, f"{col} p{q} is not a value of the column"
             assert min(abs(i - exact_rank) for i in ranks) <= 0.01 * n
+
+
+def test_profile_by_machine(spark, sf001):
+    got = dashboard.numeric_profile_by_machine(spark, sf001).collect()
+    sql = """
+    WITH current AS (SELECT * FROM batches QUALIFY row_number() OVER
+      (PARTITION BY batch_id ORDER BY recorded_at DESC) = 1)
+    SELECT machine_id, count(p), avg(p), min(p), max(p), list(p ORDER BY p)
+    FROM (SELECT machine_id, CASE WHEN isnan(pressure_bar) THEN NULL ELSE pressure_bar END AS p
+          FROM current) WHERE p IS NOT NULL GROUP BY machine_id"""
+    want = {r[0]: r[1:] for r in duck(sf001).execute(sql).fetchall()}
+    rows = [r for r in got if r.column_name == "pressure_bar"]
+    assert {r.machine_id for r in rows} == set(want)
+    for r in rows:
+        n, mean, lo, hi, values = want[r.machine_id]
+        assert (r["count"], r["min"], r["max"]) == (n, lo, hi)
+        assert r.mean == pytest.approx(mean, rel=1e-9)
+        for q, v in [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)]:
+            ranks = [i for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(i - (n - 1) * q) for i in ranks) <= max(1, 0.01 * n)
