@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import exact_dedup, minhash, mixing, streaming_bpe, token_counts, token_files
-from batchlens.llm.words import word_count
+from batchlens.llm import (exact_dedup, hamming, language, minhash, mixing, streaming_bpe, token_counts,
+                           token_files, toxicity)
+from batchlens.llm.words import fold, word_count
 from batchlens.sources.tables import read_table
 from batchlens.storage import checkpoint_root
 
@@ -58,3 +59,25 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text they decode to."""
     return streaming_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), "doc_id", "text",
                                            tokenizer_file("byte_bpe_50k.json"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.95 or more, and their components."""
+    return hamming.near_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select(
+        F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    scores = toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), "doc_id", "text", labels)
+    return scores.withColumn("held_out", held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the known ones."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    labels = documents.filter(~held_out).select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
+    return language.languages(documents, "doc_id", "text", labels).withColumn("held_out", held_out)
