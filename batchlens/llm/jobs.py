@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import (exact_dedup, hamming, language, minhash, mixing, streaming_bpe, token_counts,
+from batchlens.llm import (exact_dedup, hamming, language, lattice, minhash, mixing, streaming_bpe, token_counts,
                            token_files, toxicity)
 from batchlens.llm.words import fold, word_count
 from batchlens.sources.tables import read_table
@@ -81,3 +81,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     labels = documents.filter(~held_out).select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
     return language.languages(documents, "doc_id", "text", labels).withColumn("held_out", held_out)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under models of nine tenths of them."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    scores = lattice.text_likelihood(read_table(spark, data_dir, "documents"), "doc_id", "text", ~held_out,
+                                     tokenizer_file("piece_bpe_32k.model"))
+    return scores.withColumn("held_out", held_out)
