@@ -18,19 +18,18 @@ from batchlens.storage import ensure_checkpoint_dir
 
 FREQUENT = 1000      # digests that may be broadcast
 TRACKED = 4000       # counters of each sketch; a digest above 1/3000 of the rows is always found
-SKETCH_GROUPS = 64   # sketches are merged in this many groups first
+SKETCH_GROUPS = 64   # sketches of as many groups of partitions; what one group finds frequent is a candidate
 
 
 def frequent_digests(digests: DataFrame) -> DataFrame:
     """Candidates for frequent digests: one column `digest`, at most FREQUENT rows."""
     return (
         digests.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
-        .agg(F.expr(f"approx_top_k_accumulate(digest, {TRACKED})").alias("sketch"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
-        .select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")).alias("top"))
-        .filter("top.count > 1")
-        .select("top.item")
-        .toDF("digest")
+        .agg(F.expr(f"approx_top_k(digest, {FREQUENT}, {TRACKED})").alias("top"))
+        .select(F.explode("top").alias("top"))
+        .groupBy(F.col("top.item").alias("digest")).agg(F.sum("top.count").alias("rows"))
+        .filter("rows > 1").orderBy(F.desc("rows"), "digest").limit(FREQUENT)
+        .select("digest")
     )
 
 
