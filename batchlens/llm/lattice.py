@@ -105,6 +105,21 @@ def _piece_counts(words: DataFrame, vocabulary_path: str) -> dict[str, float]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
 
 
+def _most_frequent(table: DataFrame) -> DataFrame:
+    """The words above the lowest count level that keeps them within FREQUENT_WORDS."""
+    short = table.filter((F.length("word") <= LONGEST_FREQUENT) & (F.col("n") > 0))
+    level = F.floor(8 * F.log2("n"))   # eight levels for each doubling, so a few hundred in all
+    levels = sorted(((r["level"], r["words"]) for r in
+                     short.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect()), reverse=True)
+    lowest, words = math.inf, 0
+    for at, more in levels:
+        words += more
+        if words > FREQUENT_WORDS:
+            break
+        lowest = at
+    return short.filter(level >= lowest)
+
+
 def text_likelihood(docs: DataFrame, id_col: str, text_col: str, learn: Column, vocabulary_path: str) -> DataFrame:
     """Score every whole text with a model learned from the rows where `learn` holds.
 
@@ -144,7 +159,7 @@ def text_likelihood(docs: DataFrame, id_col: str, text_col: str, learn: Column,
 
     table = words.mapInArrow(spell, "word binary, n long, score double").withColumn(
         "base", F.log10((F.col("n") + ADDED) / F.lit(base_total))).checkpoint()
-    top = table.filter(F.length("word") <= LONGEST_FREQUENT).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = _most_frequent(table).toPandas()
     end = [float(texts > 0), math.log10((texts + ADDED) / base_total), math.log10(whole(texts) or spelled)]
     frequent = spark.sparkContext.broadcast((
         {bytes(w): i for i, w in enumerate(top["word"])},
