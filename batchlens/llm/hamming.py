@@ -29,7 +29,7 @@ SIMILARITY = 0.95
 BITS = 64
 PARTS = (11, 11, 11, 11, 10, 10)   # bits of each table's part
 FARTHEST = 20                      # differing bits above which a pair is not compared
-SAMPLE = 20_000                    # vectors that the rotation is learned from
+SAMPLE = 20_000                    # vectors, about, that the rotation is learned from
 ROUNDS = 50
 
 
@@ -90,7 +90,10 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: f
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     sound = rows.filter(F.col("id").isNotNull() & (squares > 0) & (squares < float("inf")))
     lead = sound.groupBy("vector").agg(F.min("id").alias("lead"), F.count("*").alias("copies")).checkpoint()
-    sample = lead.select("lead", "vector").orderBy(F.xxhash64("lead")).limit(SAMPLE).toPandas()["vector"]
+    # A stable share of the vectors, about SAMPLE of them.
+    place = F.pmod(F.xxhash64("lead"), F.lit(1 << 30))
+    sample = lead.filter(place <= (1 << 30) * min(1.0, SAMPLE / max(1, lead.count()))).orderBy("lead").select(
+        "vector").toPandas()["vector"]
     lengths = sample.map(len)
     length = int(lengths.mode()[0]) if len(sample) else 1
     unit = np.array(sample[lengths == length].tolist()).reshape(-1, length)
