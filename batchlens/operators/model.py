@@ -133,12 +133,14 @@ def _require_two_classes(train: DataFrame, label: str) -> None:
 ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
-    """One partition per core of the cluster, and more for large inputs (one
-    per million rows), so every tree-building pass keeps all cores busy
-    without scheduling thousands of tiny tasks."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, -(-rows // ROWS_PER_TRAINING_PARTITION))
+LEAST_TRAINING_PARTITIONS = 8
+
+
+def training_partitions(rows: int) -> int:
+    """Eight partitions, and more for large inputs (one per million rows).
+    Bootstrap samples are drawn per partition, so the number depends on the
+    rows alone: the same rows give the same forest on any cluster."""
+    return max(LEAST_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
 
 
 def _stable_layout(train: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -154,7 +156,7 @@ def fit_forest(train: DataFrame, params: dict, features: Sequence[str] = FEATURE
     ensure_checkpoint_dir(spark)
     _require_two_classes(train, label)
     if partitions is None:
-        partitions = training_partitions(spark, train.count())
+        partitions = training_partitions(train.count())
     data = _stable_layout(train, key, partitions).persist()
     try:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -26,16 +26,6 @@ INTENT_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 UNKNOWN = "unknown"
 
-# The example questions the help answer lists.
-HELP_EXAMPLES: tuple[str, ...] = (
-    "Which machine has the highest defects?",
-    "Show defect rate by shift",
-    "Show average output by machine",
-    "Average temperature for defective batches",
-    "Produced units by plant",
-    "Show defective batches",
-)
-
 # Intents answered by an analysis of current batches.
 ANSWERED_INTENTS: tuple[str, ...] = tuple(name for name, _ in INTENT_RULES if name != "help")
 
@@ -60,17 +50,15 @@ def question_intents(questions: DataFrame, id_col: str = "question_id",
     return questions.select(id_col, intent(F.col(text_col)).alias("intent"))
 
 
-def attach_answers(intents: DataFrame, answers: DataFrame, broadcast_answers: bool) -> DataFrame:
+def attach_answers(intents: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per question and answer cell; a question whose intent has no
     answer rows (help, unknown, an empty result) gets one row, row_no 0.
 
-    `answers` holds intent, row_no, column_name, num_value, text_value. It is
-    broadcast when the caller has checked that it is small, which keeps the
-    question table from being shuffled and makes a popular intent harmless;
-    otherwise the join shuffles and adaptive execution splits skewed keys.
+    `answers` holds intent, row_no, column_name, num_value, text_value. Spark
+    broadcasts it while it is small, so the questions are not shuffled, and
+    otherwise splits popular intents.
     """
-    side = F.broadcast(answers) if broadcast_answers else answers
-    joined = intents.join(side, "intent", "left")
+    joined = intents.join(answers, "intent", "left")
     return joined.select(
         "question_id", "intent",
         F.coalesce(F.col("row_no"), F.lit(0)).cast("int").alias("row_no"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.numeric import nan_to_null
+from batchlens.storage import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -63,10 +64,12 @@ def exact_quartiles(values: DataFrame, counts: DataFrame, partitions: int | None
     spark = values.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
     # Equal values counted together: a hot value is one row after the combine.
     weighted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     ranged = (weighted.repartitionByRange(partitions, "column_name", "value")
-              .withColumn("part", F.spark_partition_id()))
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    # The tags are stored: another range partitioning would draw other bounds.
     # Running count inside each range partition; a partition holds a bounded
     # slice of distinct values, never a whole column.
     local_w = (Window.partitionBy("part", "column_name").orderBy("value")
@@ -77,8 +80,7 @@ def exact_quartiles(values: DataFrame, counts: DataFrame, partitions: int | None
     offset_w = (Window.partitionBy("column_name").orderBy("part")
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.withColumn("offset", F.coalesce(F.sum("part_n").over(offset_w), F.lit(0)))
-    ranked = (local.join(F.broadcast(offsets.select("column_name", "part", "offset")),
-                         ["column_name", "part"])
+    ranked = (local.join(offsets.select("column_name", "part", "offset"), ["column_name", "part"])
               .withColumn("last", F.col("offset") + F.col("local_end") - F.lit(1))
               .withColumn("first", F.col("last") - F.col("n") + F.lit(1)))
     # Ranks each quantile needs: floor and ceiling of (count - 1) q.

@@ -15,9 +15,6 @@ from batchlens.plans.dashboard import long_form_sql
 from batchlens.sources.tables import read_batches, read_questions
 from batchlens.storage import fresh_location
 
-# Answers up to this many cells are broadcast to the question table.
-BROADCAST_ANSWER_CELLS = 1_000_000
-
 
 def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """question_id and intent of every question."""
@@ -54,8 +51,7 @@ def answer_questions(spark: SparkSession, questions: DataFrame, batches: DataFra
     current = spark.read.parquet(f"{location}/current_batches")
     answer_cells(current).write.mode("errorifexists").parquet(f"{location}/answer_cells")
     answers = spark.read.parquet(f"{location}/answer_cells")
-    small = answers.count() <= BROADCAST_ANSWER_CELLS
-    table = attach_answers(question_intents(questions), answers, broadcast_answers=small)
+    table = attach_answers(question_intents(questions), answers)
     table.write.mode("errorifexists").parquet(f"{location}/answers")
     return spark.read.parquet(f"{location}/answers")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.merge import merge_exports
@@ -53,18 +53,25 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                                _run_name("export_quarantine"), location)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """`df` written to the new folder `path` and read back, to be used several times."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def load_exports(spark: SparkSession, exports: DataFrame, table: str, location: str) -> DataFrame:
-    """Parse export lines, write rejected lines to `<table>_quarantine` and
+    """Parse export lines once, write rejected lines to `<table>_quarantine` and
     replace `table` with the loaded rows. Returns the production table."""
-    parsed = csv_exports.parse_exports(exports)
+    parsed = _stored(csv_exports.parse_exports(exports), f"{location}/parsed-{uuid.uuid4().hex}")
     files.replace_table(csv_exports.quarantined_lines(parsed), f"{table}_quarantine",
                         f"{location}/quarantine")
     return files.replace_table(csv_exports.loaded_rows(parsed), table, f"{location}/table")
 
 
-def load_batches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV exports into a fresh production table, quarantining bad lines."""
-    return load_exports(spark, read_exports(spark, data_dir), _run_name("production"),
+def load_batches_csv(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the CSV exports into the production table `table`, replacing what it
+    held (a new table without a name), and quarantine bad lines."""
+    return load_exports(spark, read_exports(spark, data_dir), table or _run_name("production"),
                         fresh_location(spark, "load_batches_csv"))
 
 
@@ -85,16 +92,18 @@ def ensure_production_table(spark: SparkSession, exports_path: str, table: str,
     return files.ensure_table(spark, table, location, load)
 
 
-def table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the production table from the exports when it does not exist."""
+def table_ensure(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Create the production table `table` from the exports when it does not
+    exist (a new table without a name)."""
     return ensure_production_table(spark, table_path(data_dir, "batch_exports"),
-                                   _run_name("production"),
+                                   table or _run_name("production"),
                                    fresh_location(spark, "table_ensure"))
 
 
-def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all batch versions into a named table, replacing earlier content."""
-    return files.replace_table(read_batches(spark, data_dir), _run_name("batches"),
+def table_replace(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load all batch versions into the table `table` (a new one without a
+    name), replacing earlier content."""
+    return files.replace_table(read_batches(spark, data_dir), table or _run_name("batches"),
                                fresh_location(spark, "table_replace"))
 
 
@@ -144,7 +153,7 @@ def batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge rows loaded from the CSV exports into current batches by batch_id,
     exports winning; writes the quarantine and the merged table."""
     location = fresh_location(spark, "batch_upsert")
-    parsed = csv_exports.parse_exports(read_exports(spark, data_dir))
+    parsed = _stored(csv_exports.parse_exports(read_exports(spark, data_dir)), f"{location}/parsed")
     files.replace_table(csv_exports.quarantined_lines(parsed), _run_name("export_quarantine"),
                         f"{location}/quarantine")
     loaded = parsed.where(F.col("reason").isNull())
@@ -161,8 +170,14 @@ def run_sql(spark: SparkSession, current: DataFrame, sql: str, args: dict | None
 
 def sql_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL,
               args: dict | None = None) -> DataFrame:
-    """Run a SQL statement against the production table (current batches)."""
-    return run_sql(spark, current_batches(read_batches(spark, data_dir)), sql, args)
+    """Run a SQL statement against the production table (current batches).
+
+    The view ranks versions instead of aggregating them, so the scan reads only
+    the columns that the statement names, the key and the arrival time."""
+    newest_first = Window.partitionBy("batch_id").orderBy(F.desc("recorded_at"))
+    current = read_batches(spark, data_dir).withColumn("version", F.row_number().over(newest_first)).where(
+        "version = 1").select(*BATCH_COLUMNS)
+    return run_sql(spark, current, sql, args)
 
 
 # Reference SQL (DuckDB) over the view `batches`.

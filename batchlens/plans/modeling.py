@@ -25,7 +25,7 @@ from batchlens.operators.synthesis import synthetic_batches as synthetic_batches
 from batchlens.operators.versions import current_batches
 from batchlens.plans.reference_sql import keyed_uniform, with_current
 from batchlens.schema import FEATURES, FORM_DEFAULTS, LABEL
-from batchlens.sources.files import read_csv, write_csv
+from batchlens.sources.files import read_csv, stored_at, write_csv
 from batchlens.sources.tables import read_batches, read_scoring_requests
 from batchlens.storage import ensure_checkpoint_dir, fresh_location, stable_location
 
@@ -142,11 +142,8 @@ def load_or_fit(spark: SparkSession, data_dir: str, path: str | None = None,
     """The saved dashboard forest for `data_dir`; fitted and saved first when
     none is saved or `refit` is set."""
     path = path or dashboard_model_path(spark, data_dir)
-    if not refit:
-        try:
-            return load_model(path)
-        except Exception:
-            pass
+    if not refit and (path in _MODELS or stored_at(spark, f"{path}/registry")):
+        return load_model(path)
     return fit_and_save(spark, data_dir, path)
 
 
@@ -174,11 +171,8 @@ def forest_fit_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_model(spark: SparkSession, data_dir: str, refit: bool = False) -> PipelineModel:
     """The saved class-weighted forest for `data_dir`, fitted first if none is saved."""
     path = balanced_model_path(spark, data_dir)
-    if not refit:
-        try:
-            return load_model(path)
-        except Exception:
-            pass
+    if not refit and (path in _MODELS or stored_at(spark, f"{path}/registry")):
+        return load_model(path)
     split = _stored_split(spark, data_dir)
     return _save(M.fit_balanced_forest(split.where(F.col("split") == "train")), path)
 
@@ -306,10 +300,12 @@ def seeded_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeded_columns_op(keys)
 
 
-def synthetic_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic batch for every batch id of the feed, with all 18 columns,
-    the rule score and drawn labels, written as CSV and read back."""
-    keys = read_batches(spark, data_dir).select("batch_id").distinct()
+def synthetic_batches(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """`n` synthetic batches, numbered from 1, or one for every batch id of the
+    feed, with all 18 columns, the rule score and drawn labels, written as CSV
+    and read back."""
+    keys = (read_batches(spark, data_dir).select("batch_id").distinct() if n is None
+            else spark.range(1, n + 1).toDF("batch_id"))
     table = synthetic_batches_op(keys)
     location = fresh_location(spark, "synthetic_batches")
     write_csv(table, location)

@@ -1,9 +1,9 @@
 """Streaming jobs over the tables of a data folder.
 
 Each job streams its table from the data folder through to the end (an
-available-now trigger), with a fresh checkpoint and target under shared
-storage, and returns the target table. Restarted with the same checkpoint
-and target, a job continues from its last committed offset.
+available-now trigger) and returns the target table. Target and checkpoint are
+new folders under shared storage unless they are given; given those of an
+earlier run, a current-state job continues from its last committed offset.
 """
 
 from __future__ import annotations
@@ -22,31 +22,34 @@ def table_file(data_dir: str, name: str) -> str:
     return table_path(data_dir, name).rsplit("/", 1)[-1]
 
 
-def _current_state(spark: SparkSession, data_dir: str, name: str) -> CurrentStateSink:
-    # One bucket per shuffle partition of the session: each merge rewrites
-    # touched buckets in parallel, and the count stays fixed for this target.
+def _current_state(spark: SparkSession, data_dir: str, name: str, target: str | None,
+                   checkpoint: str | None) -> CurrentStateSink:
+    # A new target gets one bucket per shuffle partition of the session.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sink = CurrentStateSink(fresh_location(spark, name), buckets=buckets)
-    run_current_state(spark, data_dir, sink, stream_checkpoint(spark, name),
+    sink = CurrentStateSink(target or fresh_location(spark, name), buckets=buckets)
+    run_current_state(spark, data_dir, sink, checkpoint or stream_checkpoint(spark, name),
                       file_glob=table_file(data_dir, "batches"))
     return sink
 
 
-def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_batch_load(spark: SparkSession, data_dir: str, target: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
     """Stream batch versions into the current-state table by batch_id."""
-    sink = _current_state(spark, data_dir, "incremental_batch_load")
+    sink = _current_state(spark, data_dir, "incremental_batch_load", target, checkpoint)
     return sink.current(spark)
 
 
-def stream_defects_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_defects_by_machine(spark: SparkSession, data_dir: str, target: str | None = None,
+                              checkpoint: str | None = None) -> DataFrame:
     """Defects per machine kept current as batch versions stream in."""
-    sink = _current_state(spark, data_dir, "stream_defects_by_machine")
+    sink = _current_state(spark, data_dir, "stream_defects_by_machine", target, checkpoint)
     return sink.defects_by_machine(spark)
 
 
-def stream_production_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_production_kpis(spark: SparkSession, data_dir: str, target: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
     """Headline production figures kept current as batch versions stream in."""
-    sink = _current_state(spark, data_dir, "stream_production_kpis")
+    sink = _current_state(spark, data_dir, "stream_production_kpis", target, checkpoint)
     return sink.production_kpis(spark)
 
 

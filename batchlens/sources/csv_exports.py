@@ -12,7 +12,7 @@ line_no, line). Parsing follows the export format:
 
 Other lines go to a quarantine with the reason `field_count` or `bad_value`.
 Parsing is one projection over the lines (Spark's own CSV tokenizer through
-`from_csv`, regular expressions and casts), so it runs on every executor with
+`from_csv`, and casts), so it runs on every executor with
 no Python in the loop and no shuffle.
 """
 
@@ -32,10 +32,6 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# A quoted section: closed quotes with doubled quotes inside, or an
-# unclosed quote that runs to the end of the line.
-_QUOTED = r'"(?:[^"]|"")*(?:"|$)'
-
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -43,9 +39,12 @@ _CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "columnNameOfCorruptRecord": "misfit",
 }
 
-_TOKENS = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(N_FIELDS)])
+# The tokenizer puts a line there that has fewer or more fields than the record.
+_TOKENS = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(N_FIELDS)]
+                       + [T.StructField("misfit", T.StringType())])
 
 
 def clean_line(line: Column) -> Column:
@@ -53,11 +52,6 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"^\x{FEFF}", ""), r"\r$", "")
 
 
-def field_count(text: Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted."""
-    return F.size(F.split(F.regexp_replace(text, _QUOTED, "q"), ",", -1))
-
-
 def _convert(token: Column, dtype: T.DataType) -> Column:
     """Typed value of one token; null when empty, missing or not convertible."""
     if isinstance(dtype, T.LongType):
@@ -73,8 +67,8 @@ def _convert(token: Column, dtype: T.DataType) -> Column:
 
 
 def tokenize(exports: DataFrame) -> DataFrame:
-    """Non-blank, non-header lines with `text`, `n_fields` and the tokens
-    f0..f17 (null where a line has fewer fields).
+    """Non-blank, non-header lines with `text`, the tokens f0..f17 (null
+    where a line has fewer fields) and `misfit`, null if the line has 18.
 
     The parsed struct is expanded by a generator, so each line is parsed once
     however many of its fields later expressions read.
@@ -84,7 +78,6 @@ def tokenize(exports: DataFrame) -> DataFrame:
             .where((F.col("text") != F.lit("")) & (F.col("text") != F.lit(HEADER))))
     parsed = F.from_csv(F.col("text"), _TOKENS.simpleString(), _CSV_OPTIONS)
     return kept.select("export_id", "line_no", "line", "text",
-                       field_count(F.col("text")).alias("n_fields"),
                        F.inline(F.array(parsed)))
 
 
@@ -99,7 +92,7 @@ def parse_exports(exports: DataFrame, schema: T.StructType = BATCH_SCHEMA) -> Da
     tokens = tokenize(exports)
     names = schema.fieldNames()
     typed = tokens.select(
-        "export_id", "line_no", "line", "n_fields",
+        "export_id", "line_no", "line", "misfit",
         *[F.col(f"f{i}").alias(f"_t{i}") for i in range(len(names))],
         *[_convert(F.col(f"f{i}"), f.dataType).alias(f.name)
           for i, f in enumerate(schema.fields)],
@@ -109,7 +102,7 @@ def parse_exports(exports: DataFrame, schema: T.StructType = BATCH_SCHEMA) -> Da
         F.col(f"_t{i}").isNotNull() & (F.col(f"_t{i}") != F.lit("")) & F.col(name).isNull()
         for i, name in enumerate(names)
     ])
-    reason = (F.when(F.col("n_fields") != F.lit(N_FIELDS), F.lit("field_count"))
+    reason = (F.when(F.col("misfit").isNotNull(), F.lit("field_count"))
               .when(F.array_contains(failed, True), F.lit("bad_value")))
     return typed.select("export_id", "line_no", "line", *names, reason.alias("reason"))
 
@@ -128,7 +121,7 @@ def infer_schema(exports: DataFrame, names: list[str] = BATCH_COLUMNS) -> T.Stru
     """Types inferred from the values of lines with the right field count:
     bigint if every non-empty value is a whole number, else double if every
     one is a decimal, else date if every one is an ISO date, else string."""
-    tokens = tokenize(exports).where(F.col("n_fields") == F.lit(len(names)))
+    tokens = tokenize(exports).where(F.col("misfit").isNull())
     checks = []
     for i, _ in enumerate(names):
         t = F.col(f"f{i}")

@@ -56,14 +56,15 @@ def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make the catalog table `name` read the Parquet data at `path`.
 
     An existing external table is re-registered (dropping an external table
-    removes only its catalog entry, never its files); a managed table, whose
-    files the catalog owns, is refused rather than deleted.
+    removes only its catalog entry, never its files). A managed table, whose
+    files would go with it, is renamed to `<name>_before_<id>` and kept.
     """
     if spark.catalog.tableExists(name):
         table = spark.catalog.getTable(name)
         if (table.tableType or "").upper() != "EXTERNAL":
-            raise ValueError(f"table {name} is managed; it is not replaced, to keep its files")
-        spark.sql(f"DROP TABLE {name}")
+            spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{uuid.uuid4().hex[:12]}")
+        else:
+            spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
@@ -81,11 +82,14 @@ def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
 
 
 def stored_at(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table lies at `path`; one that cannot be read raises."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def ensure_table(spark: SparkSession, name: str, path: str, load) -> DataFrame:

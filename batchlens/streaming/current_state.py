@@ -23,6 +23,10 @@ neither lose nor double a batch, and the stream's checkpoint resumes from
 the last committed offset. Superseded bucket versions stay in place until a
 maintenance job removes them.
 
+Versions are numbered by the target's own commits, not by the stream's epochs,
+and the bucket count is stored with them, so a new checkpoint or other session
+settings can continue on an old target.
+
 Layout under the root: `current/`, `machine_totals/`, `kpi_totals/` and
 `commits/`, each as `epoch=E/attempt=A/bucket=B`.
 """
@@ -33,7 +37,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from batchlens.functions.numeric import round_half_up
@@ -71,6 +74,15 @@ class CurrentStateSink:
                            F.col("attempt").cast("string").alias("attempt"))).alias("v"))
         return [(r[BUCKET], r["v"]["epoch"], r["v"]["attempt"]) for r in latest.collect()]
 
+    def stored_layout(self, spark: SparkSession) -> tuple[int, int]:
+        """The target's bucket count, fixed by its first commit, and its next version."""
+        try:
+            row = spark.read.parquet(self._part("commits")).agg(
+                F.max("buckets"), F.max(F.col("epoch").cast("bigint"))).first()
+        except AnalysisException:
+            return self.buckets, 0
+        return row[0] or self.buckets, row[1] + 1
+
     def _read(self, spark: SparkSession, name: str, versions) -> DataFrame | None:
         if not versions:
             return None
@@ -82,8 +94,9 @@ class CurrentStateSink:
     def __call__(self, increment: DataFrame, epoch_id: int) -> None:
         spark = increment.sparkSession
         ensure_checkpoint_dir(spark)
+        buckets, version = self.stored_layout(spark)
         latest = (latest_versions(increment.select(*BATCH_VERSION_COLUMNS))
-                  .withColumn(BUCKET, bucket_of(KEY, self.buckets))
+                  .withColumn(BUCKET, bucket_of(KEY, buckets))
                   .select(*BATCH_VERSION_COLUMNS, BUCKET)
                   .checkpoint(eager=True))
         # Bucket ids only: at most `buckets` small integers.
@@ -99,8 +112,8 @@ class CurrentStateSink:
                                      [*BATCH_VERSION_COLUMNS[1:], BUCKET]) \
                 .select(*BATCH_VERSION_COLUMNS, BUCKET).checkpoint(eager=True)
         attempt = uuid.uuid4().hex
-        where = f"epoch={epoch_id}/attempt={attempt}"
-        self._write(merged, "current", where)
+        where = f"epoch={version}/attempt={attempt}"
+        self._write(merged.repartition(BUCKET), "current", where)
         self._write(merged.groupBy(BUCKET, "machine_id").agg(
             F.coalesce(F.sum("defect_flag"), F.lit(0)).cast("bigint").alias("total_defects")),
             "machine_totals", where)
@@ -110,8 +123,7 @@ class CurrentStateSink:
             F.sum("produced_units").cast("bigint").alias("units"),
             F.count("produced_units").cast("bigint").alias("unit_rows")),
             "kpi_totals", where)
-        commit = spark.createDataFrame([(b,) for b in touched],
-                                       T.StructType([T.StructField(BUCKET, T.IntegerType())]))
+        commit = spark.createDataFrame([(b, buckets) for b in touched], f"{BUCKET} int, buckets int")
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._part('commits')}/{where}")
 
     def _write(self, df: DataFrame, name: str, where: str) -> None:

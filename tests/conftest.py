@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from batchlens.session import build_session
@@ -52,11 +51,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return f"{data_root}/odd"
-
-
-def duck(data_dir: str):
-    """DuckDB connection with the data folder's tables as views by name."""
-    con = duckdb.connect()
-    for t in ["batches", "batch_exports", "questions", "scoring_requests"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

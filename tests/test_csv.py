@@ -202,3 +202,21 @@ def test_upsert_exports_win_and_is_idempotent(spark, sf001):
     assert len(rows) == len(set(best) | {r.batch_id for r in spark.read.parquet(f"{sf001}/batches.parquet").select("batch_id").distinct().collect()})
     assert sum(1 for r in rows.values() if r.source == "batches") == len(rows) - len(best)
     assert stored > 0
+
+
+def test_long_quoted_junk_and_quotes_inside_fields(spark):
+    # Made-up lines: junk after an open quote, and a quote in the middle of a field.
+    pane = GOOD.replace(",Float,", ',5" pane,') if ",Float," in GOOD else GOOD.replace(GOOD.split(",")[4], '5" pane')
+    rows = {r.line_no: r for r in csv_exports.parse_exports(
+        lines_table(spark, [HEADER, '"' + "x" * 20_000, pane, GOOD + ",more"])).collect()}
+    assert [rows[n].reason for n in (2, 3, 4)] == ["field_count", None, "field_count"]
+    assert rows[3].glass_type == '5" pane'
+
+
+def test_managed_table_is_replaced_and_kept(spark, sf0001, scratch):
+    df = spark.read.parquet(f"{sf0001}/batches.parquet")
+    name = f"managed_{uuid.uuid4().hex[:8]}"
+    df.limit(5).write.saveAsTable(name)
+    assert files.replace_table(df.limit(3), name, f"{scratch}/tables/{name}").count() == 3
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_before_")]
+    assert len(kept) == 1 and spark.table(kept[0]).count() == 5

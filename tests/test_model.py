@@ -12,8 +12,7 @@ from batchlens.operators import metrics
 from batchlens.operators import model as M
 from batchlens.plans import modeling
 from batchlens.schema import FEATURES
-from conftest import duck
-from helpers import multiset
+from helpers import duck, multiset
 
 
 @pytest.mark.parametrize("name", [

@@ -36,5 +36,14 @@ def test_question_answers_broadcast_answers(spark, sf001, scratch):
     questions = spark.read.parquet(f"{sf001}/questions.parquet")
     answers = spark.createDataFrame([("help", 1, "x", 1.0, None)],
                                     "intent string, row_no int, column_name string, num_value double, text_value string")
-    plan = _plan(attach_answers(question_intents(questions), answers, broadcast_answers=True))
+    path = f"{scratch}/few-answers"
+    answers.write.parquet(path)
+    plan = _plan(attach_answers(question_intents(questions), spark.read.parquet(path)))
     assert "BroadcastHashJoin" in plan
+
+
+def test_sql_query_reads_only_named_columns(spark, sf001):
+    from batchlens.plans.loading import sql_query
+    result = sql_query(spark, sf001, "SELECT machine_id, SUM(defect_flag) AS n FROM production GROUP BY machine_id")
+    schema = _plan(result).split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in schema.split(",")} == {"batch_id", "machine_id", "defect_flag", "recorded_at"}

@@ -6,8 +6,7 @@ import pytest
 
 from batchlens.operators.questions import question_intents
 from batchlens.plans import assistant
-from conftest import duck
-from helpers import multiset
+from helpers import duck, multiset
 
 # Questions made up for the test, with the intent each must get.
 CASES = [

@@ -12,8 +12,7 @@ from batchlens.operators import reports
 from batchlens.operators.versions import current_batches, latest_versions
 from batchlens.plans import dashboard
 from batchlens.schema import BATCH_VERSION_COLUMNS
-from helpers import batch_rows, multiset
-from conftest import duck
+from helpers import batch_rows, duck, multiset
 
 
 def test_latest_version_wins_and_copies_count_once(spark):

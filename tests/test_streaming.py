@@ -107,3 +107,15 @@ def test_request_stream_matches_batch_scoring(spark, sf0001, scratch):
     got = spark.read.parquet(target)
     assert got.count() == requests.count()
     assert multiset(got.collect()) == multiset(score_requests(model, requests).collect())
+
+
+def test_target_continues_under_new_checkpoint_and_bucket_setting(spark, scratch):
+    from helpers import batch_rows
+    root = f"{scratch}/moved-state-{uuid.uuid4().hex}"
+    first = [{"batch_id": i, "produced_units": 1} for i in range(40)]
+    CurrentStateSink(root, buckets=4)(batch_rows(spark, first), 7)
+    later = [r | {"produced_units": 2, "recorded_at": dt.datetime(2024, 6, 1)} for r in first]
+    sink = CurrentStateSink(root, buckets=8)
+    sink(batch_rows(spark, later), 0)   # a new checkpoint counts from 0 again
+    rows = sink.current(spark).collect()
+    assert len(rows) == 40 and {r.produced_units for r in rows} == {2}

@@ -7,10 +7,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import duck
 from batchlens.operators.summary import numeric_summary
 from batchlens.plans import dashboard
 from batchlens.schema import NUMERIC_COLUMNS
-from conftest import duck
 
 
 def _one(spark, values, exact=True):
@@ -110,3 +110,13 @@ def test_profile_by_machine(spark, sf001):
         for q, v in [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)]:
             ranks = [i for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(i - (n - 1) * q) for i in ranks) <= max(1, 0.01 * n)
+
+
+def test_exact_quartiles_without_exchange_reuse(spark, sf001):
+    from batchlens.plans.dashboard import numeric_summary
+    with_reuse = sorted(map(str, numeric_summary(spark, sf001).collect()))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert sorted(map(str, numeric_summary(spark, sf001).collect())) == with_reuse
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

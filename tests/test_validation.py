@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from batchlens.operators.validation import validate_batches
 from batchlens.plans import loading
-from conftest import duck
-from helpers import batch_rows, multiset
+from helpers import batch_rows, duck, multiset
 
 
 def test_codes(spark):
@@ -39,15 +38,3 @@ def test_all_valid_feed_gives_empty_quarantine(spark, scratch):
     assert sorted((r.batch_id, r.is_valid) for r in out) == [(1, True), (2, True)]
     assert spark.table(f"{prefix}_clean").count() == 2
     assert spark.table(f"{prefix}_quarantine").count() == 0
-
-
-def test_managed_table_is_not_replaced(spark):
-    import uuid
-
-    import pytest
-    from batchlens.sources import files
-    name = f"m_{uuid.uuid4().hex[:8]}"
-    spark.range(3).write.saveAsTable(name)
-    with pytest.raises(ValueError):
-        files.point_table(spark, name, "/nowhere")
-    assert spark.table(name).count() == 3
