@@ -106,7 +106,7 @@ def languages(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame,
     """The language of every whole text: id, lang_pred, score (0 to 1).
 
     `labels` has the columns id and label, the known languages of the texts to
-    learn from; at most `examples_per_language` per language are used. Texts
+    learn from; about `examples_per_language` per language are used. Texts
     that are null or have no letter, and all texts if there is nothing to learn
     from, are `und` with score 0. Repeated rows get the same answer; null ids
     stay null; an empty table gives an empty result.

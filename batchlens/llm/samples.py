@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def labelled_texts(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame, per_class: int,
                    longest: int) -> list[tuple[object, str]]:
-    """Up to `per_class` distinct (label, text) examples per label.
+    """About `per_class` distinct (label, text) examples per label, or all if there are fewer.
 
     `labels` has the columns id and label. Examples are chosen by a hash of
-    their id, so reruns agree; texts above `longest` characters are no
-    examples. The driver receives at most labels x per_class x longest
-    characters.
+    their id, so reruns agree and no task ranks a whole class; texts above
+    `longest` characters are no examples. The driver receives about labels x
+    per_class x longest characters at most.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = labels.filter("id is not null and label is not null").withColumn(
-        "place", F.row_number().over(order)).filter(F.col("place") <= per_class).select("id", "label")
+    labels = labels.filter("id is not null and label is not null")
+    shares = [(r["label"], min(1.0, per_class / r["count"])) for r in labels.groupBy("label").count().collect()]
+    kind = dict(labels.dtypes)["label"]
+    share = docs.sparkSession.createDataFrame(shares, f"label {kind}, share double")
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = labels.join(share, "label").filter(place <= F.col("share")).select("id", "label")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(
         F.length("text").between(1, longest))
     rows = texts.join(F.broadcast(chosen), "id").select("label", "text").collect()

@@ -128,7 +128,7 @@ def toxicity_scores(docs: DataFrame, id_col: str, text_col: str, labels: DataFra
     """Score every whole text: id, score (0 to 1) and predicted (score >= 0.5).
 
     `labels` has the columns id and label (1 toxic, 0 ordinary; others and
-    nulls are ignored) of the texts to learn from, of which at most
+    nulls are ignored) of the texts to learn from, of which about
     `examples_per_class` per class are used. Null and empty texts have no
     evidence and score by the curve alone. Repeated rows score alike; null ids
     stay null; an empty table gives an empty result.
