@@ -12,6 +12,9 @@ similarity of their sets is at least 0.8, and a class is what links connect.
    most bands with others) of different classes, and classes are joined. This
    repeats until a round joins none. A group of m texts costs about 2m exact
    comparisons a round, however large it is.
+4. Two similar texts may both differ from the central members of their groups.
+   Where a group still holds several classes, the texts that share one of their
+   rarest shingles are compared too, which similar texts always do.
 """
 
 from __future__ import annotations
@@ -171,6 +174,35 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _links_past_centres(member: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between classes that share a band, found without central members.
+
+    Sets with a similarity of s have at least a share s of either set in common.
+    So in any one order of all shingles they share one of their first (1 - s) n + 1.
+    Rare shingles come first in the order, which keeps the groups small. Texts of
+    a shingle's largest class are compared with the others, not with each other.
+    """
+    classes = member.groupBy("band", "class").agg(F.count("*").alias("n"))
+    unsettled = classes.groupBy("band").agg((F.sum("n") - F.max("n")).alias("others")).filter("others > 1")
+    shapes = member.join(unsettled, "band").select("shape", "class", "size").distinct().checkpoint()
+    words = shapes.join(sets.select("shape", "shingles"), "shape").select(
+        "shape", "class", "size", F.explode("shingles").alias("shingle")).checkpoint()
+    uses = words.groupBy("shingle").agg(F.count("*").alias("uses"))
+    first = F.slice(F.sort_array(F.collect_list(F.struct("uses", "shingle"))), F.lit(1),
+                    F.floor((1 - similarity) * F.col("size") + 1e-6).cast("int") + 1)
+    rare = words.join(uses, "shingle").groupBy("shape", "class", "size").agg(first.alias("first")).select(
+        "shape", "class", "size", F.inline("first")).filter("uses > 1").drop("uses").checkpoint()
+    largest = rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
+    shared = rare.join(largest.drop("classes"), "shingle")
+    one, other = shared.filter("class <> largest").alias("one"), shared.alias("other")
+    pairs = one.join(other, F.expr(
+        "one.shingle = other.shingle and one.class <> other.class and "
+        f"least(one.size, other.size) >= {similarity} * greatest(one.size, other.size)")).select(
+        F.expr("least(one.shape, other.shape)").alias("a"), F.expr("greatest(one.shape, other.shape)").alias("b")).distinct()
+    return _similar(pairs, sets, similarity).checkpoint()
+
+
 def near_copies(docs: DataFrame, id_col: str, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate texts.
 
@@ -206,10 +238,14 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, similarity: float =
         pairs = pairs.filter(F.least("size", "hub.size") >= similarity * F.greatest("size", "hub.size")).select(
             F.least("shape", "hub.shape").alias("a"), F.greatest("shape", "hub.shape").alias("b")).distinct()
         found = _similar(pairs, sets, similarity).checkpoint()
-        if found.isEmpty():
+        settled = found.isEmpty()
+        if settled:
+            found = _links_past_centres(member, sets, similarity)
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            classes = components(links)
+        if settled:
             break
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
 
     labelled = sketches.select("id", "shape")
     labelled = labelled.withColumn("class", F.col("shape")) if classes is None else labelled.join(
