@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.components import components
@@ -35,6 +35,7 @@ SIMILARITY = 0.8
 COORDINATES_PER_BAND = 5
 BANDS = 25
 COORDINATES = BANDS * COORDINATES_PER_BAND
+PARITY_LONGS = 16   # of 64 bits each
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 # Cumulative Poisson(1) probabilities; more than 15 darts in a cell is rarer than 1e-14.
@@ -174,6 +175,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _parity(shingles: str) -> Column:
+    """Whether an odd number of shingles falls on each of 1,024 places."""
+    place = lambda x: F.pmod(x, F.lit(64 * PARITY_LONGS))
+    longs = F.array(*[F.lit(0).cast("long")] * PARITY_LONGS)
+    bits = lambda k: F.aggregate(
+        F.filter(shingles, lambda x: F.floor(place(x) / 64) == k), F.lit(0).cast("long"),
+        lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(x, F.lit(64)))))
+    return F.transform(longs, lambda _, k: bits(k))
+
+
 def _links_past_centres(member: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between classes that share a band, found without central members.
 
@@ -181,6 +192,8 @@ def _links_past_centres(member: DataFrame, sets: DataFrame, similarity: float) -
     So in any one order of all shingles they share one of their first (1 - s) n + 1.
     Rare shingles come first in the order, which keeps the groups small. Texts of
     a shingle's largest class are compared with the others, not with each other.
+    Where the parities of two sets differ, some shingle is in one set alone, so
+    too many differences rule a pair out before its sets are fetched.
     """
     classes = member.groupBy("band", "class").agg(F.count("*").alias("n"))
     unsettled = classes.groupBy("band").agg((F.sum("n") - F.max("n")).alias("others")).filter("others > 1")
@@ -194,11 +207,14 @@ def _links_past_centres(member: DataFrame, sets: DataFrame, similarity: float) -
         "shape", "class", "size", F.inline("first")).filter("uses > 1").drop("uses").checkpoint()
     largest = rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-    shared = rare.join(largest.drop("classes"), "shingle")
+    parities = shapes.join(sets.select("shape", _parity("shingles").alias("parity")), "shape").select("shape", "parity")
+    shared = rare.join(largest.drop("classes"), "shingle").join(parities, "shape").checkpoint()
     one, other = shared.filter("class <> largest").alias("one"), shared.alias("other")
     pairs = one.join(other, F.expr(
         "one.shingle = other.shingle and one.class <> other.class and "
-        f"least(one.size, other.size) >= {similarity} * greatest(one.size, other.size)")).select(
+        f"least(one.size, other.size) >= {similarity} * greatest(one.size, other.size) and "
+        "aggregate(zip_with(one.parity, other.parity, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x) "
+        f"<= {(1 - similarity) / (1 + similarity)} * (one.size + other.size) + 1e-6")).select(
         F.expr("least(one.shape, other.shape)").alias("a"), F.expr("greatest(one.shape, other.shape)").alias("b")).distinct()
     return _similar(pairs, sets, similarity).checkpoint()
 
