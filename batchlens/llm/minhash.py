@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.components import components
+from batchlens.llm.stored import stored
 from batchlens.llm.words import utf8
-from batchlens.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -197,26 +197,27 @@ def _links_past_centres(member: DataFrame, sets: DataFrame, similarity: float) -
     """
     classes = member.groupBy("band", "class").agg(F.count("*").alias("n"))
     unsettled = classes.groupBy("band").agg((F.sum("n") - F.max("n")).alias("others")).filter("others > 1")
-    shapes = member.join(unsettled, "band").select("shape", "class", "size").distinct().checkpoint()
-    words = shapes.join(sets.select("shape", "shingles"), "shape").select(
-        "shape", "class", "size", F.explode("shingles").alias("shingle")).checkpoint()
-    uses = words.groupBy("shingle").agg(F.count("*").alias("uses"))
-    first = F.slice(F.sort_array(F.collect_list(F.struct("uses", "shingle"))), F.lit(1),
-                    F.floor((1 - similarity) * F.col("size") + 1e-6).cast("int") + 1)
-    rare = words.join(uses, "shingle").groupBy("shape", "class", "size").agg(first.alias("first")).select(
-        "shape", "class", "size", F.inline("first")).filter("uses > 1").drop("uses").checkpoint()
+    texts = stored(member.join(unsettled, "band").select("shape", "class", "size").distinct().join(
+        sets.select("shape", "shingles"), "shape"))
+    words = texts.select("shape", "class", "size", F.explode("shingles").alias("shingle"))
+    uses = words.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
+    # Shingles of one text alone lead the order; they take their places without being listed.
+    places = F.floor((1 - similarity) * F.col("size") + 1e-6).cast("int") + 1 - F.col("size") + F.size("common")
+    rare = stored(words.join(uses, "shingle").groupBy("shape", "class", "size").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common")).select(
+        "shape", "class", "size", F.explode(F.slice("common", F.lit(1), F.greatest(places, F.lit(0)))["shingle"]).alias("shingle")))
     largest = rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-    parities = shapes.join(sets.select("shape", _parity("shingles").alias("parity")), "shape").select("shape", "parity")
-    shared = rare.join(largest.drop("classes"), "shingle").join(parities, "shape").checkpoint()
+    parities = texts.select("shape", _parity("shingles").alias("parity"))
+    shared = rare.join(largest.drop("classes"), "shingle").join(parities, "shape")
     one, other = shared.filter("class <> largest").alias("one"), shared.alias("other")
+    differences = " + ".join(f"bit_count(one.parity[{k}] ^ other.parity[{k}])" for k in range(PARITY_LONGS))
     pairs = one.join(other, F.expr(
         "one.shingle = other.shingle and one.class <> other.class and "
         f"least(one.size, other.size) >= {similarity} * greatest(one.size, other.size) and "
-        "aggregate(zip_with(one.parity, other.parity, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x) "
-        f"<= {(1 - similarity) / (1 + similarity)} * (one.size + other.size) + 1e-6")).select(
+        f"{differences} <= {(1 - similarity) / (1 + similarity)} * (one.size + other.size) + 1e-6")).select(
         F.expr("least(one.shape, other.shape)").alias("a"), F.expr("greatest(one.shape, other.shape)").alias("b")).distinct()
-    return _similar(pairs, sets, similarity).checkpoint()
+    return stored(_similar(pairs, sets, similarity))
 
 
 def near_copies(docs: DataFrame, id_col: str, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
@@ -229,17 +230,16 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, similarity: float =
     null id never leads a class that has another. An empty table gives an empty
     result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = rows.mapInArrow(
-        _sketch, f"id {dict(rows.dtypes)['id']}, shape long, bands array<long>, shingles array<int>").checkpoint()
+    sketches = stored(rows.mapInArrow(
+        _sketch, f"id {dict(rows.dtypes)['id']}, shape long, bands array<long>, shingles array<int>"))
 
     banded = sketches.select("shape", F.size("shingles").alias("size"), F.explode("bands").alias("band")).distinct()
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
-    banded = banded.join(shared, "band").checkpoint()
+    banded = stored(banded.join(shared, "band"))
     centrality = banded.groupBy("shape").agg(F.sum("members").alias("centrality"))
-    sets = (sketches.select("shape", "shingles").join(centrality, "shape").dropDuplicates(["shape"]).checkpoint())
-    banded = banded.join(sets.select("shape", "centrality"), "shape").checkpoint()
+    sets = stored(sketches.select("shape", "shingles").join(centrality, "shape").dropDuplicates(["shape"]))
+    banded = stored(banded.join(sets.select("shape", "centrality"), "shape"))
 
     links, classes = None, None
     while True:
@@ -253,7 +253,7 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, similarity: float =
                 "shape", "size", F.col("second").alias("hub")))
         pairs = pairs.filter(F.least("size", "hub.size") >= similarity * F.greatest("size", "hub.size")).select(
             F.least("shape", "hub.shape").alias("a"), F.greatest("shape", "hub.shape").alias("b")).distinct()
-        found = _similar(pairs, sets, similarity).checkpoint()
+        found = stored(_similar(pairs, sets, similarity))
         settled = found.isEmpty()
         if settled:
             found = _links_past_centres(member, sets, similarity)
