@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import numpy as np
 import pytest
 from helpers import batch_rows, duck
 
-from batchlens.plans import monitoring
+from batchlens.operators.drift import greatest_share_gap
+from batchlens.plans import modeling, monitoring
+from batchlens.schema import FEATURES
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -52,3 +55,30 @@ def test_alarm_thresholds_never_rise(spark, sf001):
     rows = sorted(monitoring.alarm_thresholds(spark, sf001).collect())
     assert [r.threshold_pct for r in rows] == list(range(5, 100, 5)) and max(r.f1 for r in rows) >= 0.43
     assert all(a.flagged >= b.flagged and a.recall >= b.recall for a, b in zip(rows, rows[1:]))
+
+
+def test_share_gap_by_hand(spark):
+    day = dt.date(2024, 1, 1)
+    known = spark.createDataFrame([("f", float(v)) for v in (1, 2, 3, 4)] + [("same", 1.0), ("same", 2.0)], "feature string, value double")
+    seen = spark.createDataFrame([("f", day, 3.0), ("f", day, 4.0), ("same", day, 1.0), ("same", day, 2.0), ("new", day, 1.0)],
+                                 "feature string, month date, value double")
+    assert {r.feature: r.drift for r in greatest_share_gap(known, seen).collect()} == {"f": 0.5, "same": 0.0, "new": None}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_drift_matches_brute_force(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    training = modeling.feature_table(spark, data).toPandas()
+    requests = duck(data).execute("SELECT *, date_trunc('month', requested_at)::date AS month FROM scoring_requests").df()
+    got = {(r.month, r.feature): r for r in monitoring.scoring_drift(spark, data).collect()}
+    assert len(got) == requests.month.nunique() * len(FEATURES)
+    for (month, feature), row in got.items():
+        submitted = requests[requests.month.astype(str) == str(month)][feature]
+        known, seen = np.sort(training[feature].dropna()), np.sort(submitted.dropna())
+        assert (row.requests, row.missing) == (len(submitted), len(submitted) - len(seen))
+        if not len(known) or not len(seen):
+            assert row.drift is None
+            continue
+        x = np.concatenate([known, seen])
+        gap = np.abs(np.searchsorted(known, x, "right") / len(known) - np.searchsorted(seen, x, "right") / len(seen)).max()
+        assert row.drift == pytest.approx(gap) and row.request_mean == pytest.approx(seen.mean())
