@@ -3,12 +3,11 @@
 A word can be spelled by the pieces of a subword vocabulary in many ways. Its
 probability is the sum over all of them, each the product of its pieces'
 probabilities, and a forward recursion over the word's characters adds them up
-without listing them. The vocabulary is an existing one; the pieces'
-probabilities are their shares in the distinct words of the training text,
-since spelling matters for words that the text does not hold. A word that it
-holds can also be produced whole, with its own share; how much weight the
-spellings get is the estimate of Good and Turing for new words, the share of
-words seen once.
+without listing them. Words that the training text holds and new ones are
+scored alike. The vocabulary is an existing one; the pieces' probabilities are
+their shares in its segmentation of the training text. Only some pieces can
+start a word, so a word's first piece and the later ones have shares of their
+own, and the probabilities of all words sum to at most 1.
 
 Word counts and spelled probabilities are computed once per distinct word of
 the corpus, in a table that stays distributed. The most frequent words are
@@ -37,6 +36,7 @@ LONGEST_FREQUENT = 64     # bytes
 COUNTED_AT_ONCE = 500_000 # distinct words that a task holds before it hands counts on
 ADDED = 0.1               # smoothing of piece and word counts
 START = "▁"          # how the vocabulary writes the start of a word
+BYTES = [f"<0x{b:02X}>" for b in range(256)]   # and single bytes
 
 
 @functools.cache
@@ -50,23 +50,26 @@ class Lattice:
     def __init__(self, counts: dict[str, float], words: float):
         """`counts` has the count of every piece of the vocabulary in `words`
         words, each of which ends once."""
-        total = sum(counts.values()) + ADDED * (len(counts) + 256) + words + ADDED
-        self.log = {p: math.log((n + ADDED) / total) for p, n in counts.items()}
-        self.byte = math.log(ADDED / total)
-        self.end = math.log((words + ADDED) / total)
+        spelled = {p: n + ADDED for p, n in counts.items() if p not in BYTES}
+        spelled_bytes = [counts.get(b, 0) + ADDED for b in BYTES]
+        first = sum(n for p, n in spelled.items() if p.startswith(START))
+        later = sum(spelled.values()) - first + sum(spelled_bytes) + words + ADDED
+        self.log = {p: math.log(n / (first if p.startswith(START) else later)) for p, n in spelled.items()}
+        self.bytes = [math.log(n / later) for n in spelled_bytes]
+        self.end = math.log((words + ADDED) / later)
         self.longest = max(map(len, counts), default=1)
 
     def word(self, text: str) -> float:
         """Natural log of the word's probability. A character outside the
         vocabulary is spelled by its bytes."""
-        text = START + text
+        text = START + text.replace(START, " ")   # words hold no space, so it stands for a mark that starts nothing
         get, longest = self.log.get, self.longest
         forward = [0.0]
         for end in range(1, len(text) + 1):
             ways = [forward[start] + p for start in range(max(0, end - longest), end)
                     if (p := get(text[start:end])) is not None]
             if get(text[end - 1]) is None:
-                ways.append(forward[end - 1] + self.byte * len(text[end - 1].encode()))
+                ways.append(forward[end - 1] + sum(self.bytes[b] for b in text[end - 1].encode()))
             most = max(ways)
             forward.append(most + math.log(sum(math.exp(w - most) for w in ways)) if len(ways) > 1 else most)
         return forward[-1] + self.end
@@ -87,22 +90,24 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _piece_counts(words: DataFrame, vocabulary_path: str) -> dict[str, float]:
-    """Count of every piece in the vocabulary's own segmentation of the distinct
-    training words. One row per piece comes to the driver."""
+    """Count of every piece in the vocabulary's own segmentation of the training
+    texts' words. One row per piece comes to the driver."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pieces(vocabulary_path)
         counts = np.zeros(model.get_piece_size())
         for batch in batches:
             texts = [w.decode() for w in batch.column(0).to_pylist()]
-            counts += np.bincount([i for ids in model.encode(texts, num_threads=1) for i in ids], minlength=len(counts))
+            spelled = model.encode(texts, num_threads=1)
+            times = np.repeat(batch.column(1).to_numpy(), [len(ids) for ids in spelled])
+            counts += np.bincount([i for ids in spelled for i in ids], times, minlength=len(counts))
         found = np.flatnonzero(counts)
         yield record_batch(pa.schema([("piece", pa.int64()), ("n", pa.float64())]), found, counts[found])
 
-    counted = words.filter("n > 0").select("word").mapInArrow(count, "piece long, n double")
+    counted = words.filter("n > 0").select("word", "n").mapInArrow(count, "piece long, n double")
     found = {r["piece"]: r["total"] for r in counted.groupBy("piece").agg(F.sum("n").alias("total")).collect()}
     model = pieces(vocabulary_path)
     return {model.id_to_piece(i): found.get(i, 0.0) for i in range(model.get_piece_size())
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
 
 
 def _most_frequent(table: DataFrame) -> DataFrame:
@@ -138,29 +143,23 @@ def text_likelihood(docs: DataFrame, id_col: str, text_col: str, learn: Column,
     kind = dict(rows.dtypes)["id"]
     words = rows.select("text", "learn").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(
         F.sum("n").alias("n")).checkpoint()
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)),
-                       F.count(F.when(F.col("n") == 1, 1))).first()
+    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     texts = rows.filter("learn").count()
-    tokens, distinct, once = totals[0] + texts, totals[1] + (texts > 0), totals[2]
-    spelled = max(once, 1) / max(tokens, 1) if tokens > once else 0.5
-    lattice = spark.sparkContext.broadcast(Lattice(_piece_counts(words, vocabulary_path), float(totals[1])))
+    tokens, distinct = totals[0] + texts, totals[1] + (texts > 0)
+    lattice = spark.sparkContext.broadcast(Lattice(_piece_counts(words, vocabulary_path), float(totals[0])))
     base_total = tokens + ADDED * (distinct + 1)
-
-    def whole(n: int) -> float:
-        return (1 - spelled) * n / tokens if n else 0.0
+    # A token is a word or the end of its text.
+    is_word, is_end = (math.log10((n + ADDED) / (tokens + 2 * ADDED)) for n in (totals[0], texts))
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                log = math.log(spelled) + lattice.value.word(word.decode())
-                scores.append((math.log(whole(n) + math.exp(log)) if n else log) / math.log(10))
+            scores = [is_word + lattice.value.word(w.decode()) / math.log(10) for w in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=["word", "n", "score"])
 
     table = words.mapInArrow(spell, "word binary, n long, score double").withColumn(
         "base", F.log10((F.col("n") + ADDED) / F.lit(base_total))).checkpoint()
     top = _most_frequent(table).toPandas()
-    end = [float(texts > 0), math.log10((texts + ADDED) / base_total), math.log10(whole(texts) or spelled)]
+    end = [float(texts > 0), math.log10((texts + ADDED) / base_total), is_end]
     frequent = spark.sparkContext.broadcast((
         {bytes(w): i for i, w in enumerate(top["word"])},
         np.column_stack([top["n"] > 0, top["base"], top["score"]]).astype(float).reshape(-1, 3)))
