@@ -102,7 +102,7 @@ def _settle_group(rows: pd.DataFrame) -> pd.DataFrame:
 
 def mix(docs: DataFrame, id_col: str, source_col: str, size: F.Column | str, *,
         weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES,
-        seed: int = 42) -> DataFrame:
+        seed: int = 42, key_col: str | None = None) -> DataFrame:
     """Copies of every document that bring each source to its target.
 
     `size` is the column (or expression) with a document's words. Returns one
@@ -110,13 +110,15 @@ def mix(docs: DataFrame, id_col: str, source_col: str, size: F.Column | str, *,
     sources form one source. Documents without words get the whole part of
     their copies. Repeated ids count as separate documents. An empty table
     gives an empty result. Reruns over the same rows give the same copies,
-    however the rows are partitioned.
+    however the rows are partitioned. `key_col` names a further column to return,
+    which tells rows with the same id apart.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     size = F.col(size) if isinstance(size, str) else size
+    key_cols = [key_col] if key_col else []
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                        size.cast("long").alias("size")).checkpoint()
+                        size.cast("long").alias("size"), *[F.col(c).alias("key") for c in key_cols]).checkpoint()
     # One row per source comes to the driver.
     totals = {r["source"]: (r["words"], r["docs"]) for r in
               sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()}
@@ -126,14 +128,15 @@ def mix(docs: DataFrame, id_col: str, source_col: str, size: F.Column | str, *,
          for s, (words, n) in totals.items()],
         "for_source string, source_size long, target double, wanted double, groups long")
 
-    key = F.xxhash64(F.lit(seed), F.col("id"))
+    place = F.xxhash64(F.lit(seed), F.col("id"))
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("for_source"))).select(
         "id", "source", "size",
         F.when(F.col("size") > 0, F.col("wanted") - F.floor("wanted")).otherwise(0.0).alias("extra"),
         F.floor("wanted").cast("int").alias("base"),
         (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("draw"),
-        F.pmod(key, F.col("groups")).alias("deal"))
-    schema = _SETTLED.format(id=dict(sized.dtypes)["id"])
+        F.pmod(place, F.col("groups")).alias("deal"), *["key" for _ in key_cols])
+    kinds = dict(sized.dtypes)
+    schema = _SETTLED.format(id=kinds["id"]) + "".join(f", key {kinds['key']}" for _ in key_cols)
     most_groups = max((-(-n // GROUP_ROWS) for _, n in totals.values()), default=1)
     settled = None
     while True:
@@ -148,4 +151,4 @@ def mix(docs: DataFrame, id_col: str, source_col: str, size: F.Column | str, *,
     last = still_open.withColumn("taken", F.col("base") + (F.col("draw") < F.col("extra")).cast("int"))
     return settled.unionByName(last).join(plan, F.col("source").eqNullSafe(F.col("for_source"))).select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-        F.col("taken").alias("copies"))
+        F.col("taken").alias("copies"), *[F.col("key").alias(c) for c in key_cols])

@@ -124,14 +124,15 @@ def fit(examples: Sequence[tuple[int, bytes]], toxic_share: float) -> ToxicityMo
 
 
 def toxicity_scores(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame,
-                    examples_per_class: int = EXAMPLES_PER_CLASS) -> DataFrame:
+                    examples_per_class: int = EXAMPLES_PER_CLASS, key_col: str | None = None) -> DataFrame:
     """Score every whole text: id, score (0 to 1) and predicted (score >= 0.5).
 
     `labels` has the columns id and label (1 toxic, 0 ordinary; others and
     nulls are ignored) of the texts to learn from, of which about
     `examples_per_class` per class are used. Null and empty texts have no
     evidence and score by the curve alone. Repeated rows score alike; null ids
-    stay null; an empty table gives an empty result.
+    stay null; an empty table gives an empty result. With `key_col`, that
+    column names the rows of the result in place of the id.
     """
     labels = labels.filter("label in (0, 1)").select("id", F.col("label").cast("int").alias("label"))
     examples = [(c, t.encode()) for c, t in
@@ -145,6 +146,7 @@ def toxicity_scores(docs: DataFrame, id_col: str, text_col: str, labels: DataFra
             scores = record_batch(schema, [model.value.score(t) for t in utf8(batch.column(1))])
             yield pa.RecordBatch.from_arrays([batch.column(0), *scores.columns], names=["id", "score"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    key_col = key_col or id_col
+    rows = docs.select(F.col(key_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, score double").select(
-        F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        F.col("id").alias(key_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
