@@ -1,8 +1,9 @@
 """Near-duplicate vectors: balanced binary codes, multi-index Hamming tables, exact cosine.
 
-1. Iterative quantisation learns, on a bounded sample, a rotation of the
-   centred vectors whose signs make balanced 64-bit codes that stay close for
-   close vectors.
+1. Iterative quantisation learns, on a bounded sample and for each length of
+   vectors, a rotation of the centred vectors whose signs make balanced 64-bit
+   codes that stay close for close vectors. Lengths with fewer sampled vectors
+   than bits take random directions.
 2. Each code is cut into six parts, one per table. Two codes that differ in at
    most 11 bits agree in some part up to one bit, so looking up a part and its
    one-bit neighbours in its table finds them. A pair that meets in several
@@ -80,8 +81,7 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: f
     component_id (the smallest id that links reach, itself included) and kept
     (whether it is that row). Vectors that are null, zero, or hold null or
     non-finite components link with nothing; so do rows without an id. Vectors
-    of different lengths never link; the length of the sampled vectors that is
-    most common is the one compared. Rows that repeat an id count as rows of
+    of different lengths never link. Rows that repeat an id count as rows of
     their own in n_links. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
@@ -95,30 +95,36 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: f
     sample = lead.filter(place <= (1 << 30) * min(1.0, SAMPLE / max(1, lead.count()))).orderBy("lead").select(
         "vector").toPandas()["vector"]
     lengths = sample.map(len)
-    length = int(lengths.mode()[0]) if len(sample) else 1
-    unit = np.array(sample[lengths == length].tolist()).reshape(-1, length)
-    unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-    model = spark.sparkContext.broadcast(learn_codes(unit))
+    learned = {}
+    for length, found in lengths.value_counts().items():
+        if found >= BITS:
+            unit = np.array(sample[lengths == length].tolist())
+            learned[length] = learn_codes(unit / np.linalg.norm(unit, axis=1, keepdims=True))
+    models = spark.sparkContext.broadcast(learned)
 
     def add_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(1).flatten().to_numpy().reshape(-1, length)
-            x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            unit_vectors = pa.ListArray.from_arrays(np.arange(0, x.size + 1, length, dtype=np.int32), x.ravel())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), unit_vectors, pa.array(encode(x, *model.value))],
-                names=["lead", "copies", "unit", "code"])
+            sizes = batch.column(1).value_lengths().to_numpy()
+            for length in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == length))
+                x = part.column(1).flatten().to_numpy().reshape(-1, length)
+                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                unit_vectors = pa.ListArray.from_arrays(np.arange(0, x.size + 1, length, dtype=np.int32), x.ravel())
+                model = models.value.get(length) or learn_codes(np.empty((0, length)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(2), pa.array(np.full(len(x), length, np.int32)), unit_vectors,
+                     pa.array(encode(x, *model))], names=["lead", "copies", "length", "unit", "code"])
 
     kind = dict(rows.dtypes)["id"]
-    coded = lead.filter(F.size("vector") == length).select("lead", "vector", "copies").mapInArrow(
-        add_codes, f"lead {kind}, copies long, unit array<double>, code long").checkpoint()
+    coded = lead.select("lead", "vector", "copies").mapInArrow(
+        add_codes, f"lead {kind}, copies long, length int, unit array<double>, code long").checkpoint()
 
     parts = _parts(F.col("code"))
-    stored = coded.select("lead", "code", F.posexplode(F.array(*parts)).alias("table", "part"))
+    stored = coded.select("lead", "code", "length", F.posexplode(F.array(*parts)).alias("table", "part"))
     near = [F.array(p, *(p.bitwiseXOR(F.lit(1 << k)) for k in range(b))) for p, b in zip(parts, PARTS)]
-    asked = coded.select("lead", "code", F.posexplode(F.array(*near)).alias("table", "near")).select(
-        F.col("lead").alias("a"), F.col("code").alias("code_a"), "table", F.explode("near").alias("part"))
-    candidates = asked.join(stored.toDF("b", "code_b", "table", "part"), ["table", "part"]).filter(
+    asked = coded.select("lead", "code", "length", F.posexplode(F.array(*near)).alias("table", "near")).select(
+        F.col("lead").alias("a"), F.col("code").alias("code_a"), "length", "table", F.explode("near").alias("part"))
+    candidates = asked.join(stored.toDF("b", "code_b", "length", "table", "part"), ["length", "table", "part"]).filter(
         (F.col("a") < F.col("b"))
         & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= FARTHEST)
         & (_meeting_table(F.col("code_a"), F.col("code_b")) == F.col("table"))).select("a", "b")
