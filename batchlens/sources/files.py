@@ -52,8 +52,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Make the catalog table `name` read the Parquet data at `path`.
+def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
+                partition_by: str | None = None) -> DataFrame:
+    """Make the catalog table `name` read the Parquet data at `path`. Data
+    partitioned by a column needs its schema and that column's name.
 
     An existing external table is re-registered (dropping an external table
     removes only its catalog entry, never its files). A managed table, whose
@@ -65,7 +67,13 @@ def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
             spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{uuid.uuid4().hex[:12]}")
         else:
             spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if partition_by:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{place}'")
+        spark.catalog.recoverPartitions(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 

@@ -22,6 +22,18 @@ def test_daily_production_counts_every_batch_once(spark, data_root, folder):
     assert sum(r.batches for r in rows) == duck(data).execute("SELECT count(DISTINCT batch_id) FROM batches").fetchone()[0]
 
 
+def test_daily_production_replaces_the_table(spark, scratch):
+    name = f"daily_{uuid.uuid4().hex}"
+    for days in ([1, 2, None], [3], []):
+        data = f"{scratch}/days-{uuid.uuid4().hex}"
+        batch_rows(spark, [{"batch_id": i, "production_date": d and dt.date(2024, 1, d)} for i, d in enumerate(days)] or
+                   [{"batch_id": 0}]).limit(len(days)).write.parquet(f"{data}/batches.parquet")
+        returned = monitoring.daily_production(spark, data, name)
+        stored = spark.table(name)
+        assert sorted(map(str, stored.select(returned.columns).collect())) == sorted(map(str, returned.collect()))
+        assert stored.count() == len(days) and dict(stored.dtypes)["production_date"] == "date"
+
+
 def test_control_limits(spark, scratch):
     # Machine M1: 20 of 100 defective in the first week, 60 of 300 later; M2 jumps in its second week.
     weeks = [("M1", 1, 100, 20), ("M1", 8, 300, 60), ("M2", 1, 300, 0), ("M2", 8, 100, 40)]
