@@ -107,12 +107,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[floa
 
 def fit(examples: Sequence[tuple[int, bytes]], toxic_share: float) -> ToxicityModel:
     """Fit on (label, text) examples: every fourth one is kept for the curve.
-    `toxic_share` is the share of toxic texts to expect. Without examples of
-    both classes every text scores the share."""
+    `toxic_share` is the share of toxic texts to expect. With fewer than two
+    examples of a class, one for the models and one for the curve, every text
+    scores the share; so it does when there are fewer than about 30 examples in
+    all, too few for any expression to be telling."""
     by_class = {c: [t for label, t in examples if label == c] for c in (1, 0)}
     toxic_share = min(max(toxic_share, 1e-3), 1 - 1e-3)
     prior = float(np.log(toxic_share / (1 - toxic_share)))
-    if min(map(len, by_class.values())) < 8:
+    if min(map(len, by_class.values())) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0, prior)
     learn = {c: [t for i, t in enumerate(texts) if i % 4] for c, texts in by_class.items()}
     model = class_ratios(learn[1], learn[0])
