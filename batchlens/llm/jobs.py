@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import (exact_dedup, hamming, language, lattice, minhash, mixing, streaming_bpe, token_counts,
-                           token_files, toxicity)
+from batchlens.llm import (exact_dedup, fill_in_middle, hamming, language, lattice, minhash, mixing, streaming_bpe,
+                           token_counts, token_files, toxicity, vector_codes, warc)
 from batchlens.llm.words import fold, word_count
 from batchlens.sources.tables import read_table
-from batchlens.storage import checkpoint_root
+from batchlens.storage import checkpoint_root, fresh_location
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -89,3 +89,28 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = lattice.text_likelihood(read_table(spark, data_dir, "documents"), "doc_id", "text", ~held_out,
                                      tokenizer_file("piece_bpe_32k.model"))
     return scores.withColumn("held_out", held_out)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, and how far they lie from the originals."""
+    coded = vector_codes.compress(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
+    return vector_codes.error_by_label(coded, "label")
+
+
+def filled_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents with their middle at the end, and of the originals restored from them."""
+    filled = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return fill_in_middle.restore(filled, keep_texts=False)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and read the archives back."""
+    folder = fresh_location(spark, "web_archives")
+    warc.write_archives(warc.archive_records(read_table(spark, data_dir, "pages"), "page_id", "url", "html"), folder)
+    page = lambda c: F.substring_index(c, ":", -1).try_cast("long")
+    # What a response holds is measured anew; a revisit has only its headers.
+    digest = F.coalesce(F.sha1("payload"), F.col("payload_digest"))
+    length = F.coalesce(F.octet_length("payload").cast("long"), F.col("payload_bytes"))
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), length.alias("payload_bytes"), digest.alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))

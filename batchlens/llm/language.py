@@ -9,7 +9,6 @@ they can weigh exactly what tells close relatives apart.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -34,7 +33,9 @@ FAMILIES = {
     "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
 }
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def describe(text: str) -> np.ndarray:
@@ -92,7 +93,7 @@ class LanguageModel:
         self.within = {g: PairwiseMachines(x[groups == g], languages[groups == g]) for g in self.family.classes}
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text) or not self.family.classes:
+        if not text or not has_letter(text) or not self.family.classes:
             return UNDETERMINED, 0.0
         x = describe(text)
         family, sure = self.family.predict(x)
@@ -112,7 +113,7 @@ def languages(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame,
     stay null; an empty table gives an empty result.
     """
     examples = labelled_texts(docs, id_col, text_col, labels, examples_per_language, LONGEST_EXAMPLE)
-    examples = [(language, text) for language, text in examples if _LETTER.search(text)]
+    examples = [(language, text) for language, text in examples if has_letter(text)]
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel(examples, families))
     schema = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 

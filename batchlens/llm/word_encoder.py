@@ -31,10 +31,14 @@ class IdCache(dict):
     def _ids(self, piece: str) -> list[int]:
         raise NotImplementedError
 
+    def _ends_part(self, word: str) -> bool:
+        """Whether closing punctuation after `word` starts a part of its own."""
+        return word[-1:].lower().isalnum()
+
     def __missing__(self, piece: bytes | str) -> bytes:
         text = piece if isinstance(piece, str) else piece.decode()
         word = text.rstrip(CLOSING)
-        if len(word) < len(text) and word[-1:].lower().isalnum():
+        if len(word) < len(text) and self._ends_part(word):
             rest = text[len(word):]
             ids = self[word] + self[rest] if text is piece else self[word.encode()] + self[rest.encode()]
         else:
@@ -92,13 +96,22 @@ class WordEncoder(IdCache):
             parts = [p.encode().decode("latin-1").translate(self.characters) for p in parts]
         return [t.id for p in parts for t in self.model.tokenize(p)]
 
+    def _ends_part(self, word: str) -> bool:
+        # Normalising can take a letter apart, so that a mark comes last.
+        return self.normal(word)[-1:].isalnum()
+
     def words(self, text: bytes) -> list[bytes]:
-        """The words to look up; in lower case where that cannot matter."""
-        if self.lowers:
-            lower = text.lower()
-            if not any(t in lower for t in self.added):
-                text = lower
-        return text.split()
+        """The words to look up; in lower case where that cannot matter. Words with
+        other than ASCII characters stay as they are: normalising composes
+        characters first and lower-cases them afterwards."""
+        if not self.lowers:
+            return text.split()
+        lower = text.lower()
+        if any(t in lower for t in self.added):
+            return text.split()
+        if text.isascii():
+            return lower.split()
+        return [w.lower() if w.isascii() else w for w in text.split()]
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, self.words(text)))
