@@ -4,132 +4,133 @@ Statistics skip null and NaN. The exact quartiles interpolate linearly
 between the closest ranks, position (count - 1) q counted from 0, so 1, 2, 3,
 4 gives 1.75, 2.5, 3.25.
 
-Exact quartiles do not hold a column in one task. The columns are unpivoted
-to (column, value) pairs, equal values are counted together, and the pairs are
-range-partitioned by (column, value). Within each partition a running count
-gives every value's local rank; per-partition totals (one row per partition
-and column) give each partition's offset, so global ranks need no
-single-partition window. Only the handful of values at the wanted ranks are
-kept. The approximate variant uses `percentile_approx`, whose memory is fixed
-by its accuracy, not by the data.
+Exact quartiles come from brackets. One pass over the table computes all
+other statistics and a quantile sketch of fixed size per column, which bounds
+every quartile from both sides. A second pass counts the values below and up to
+each bracket, and only the few values inside one are ranked. A bracket that
+misses its ranks is opened to the whole column. The approximate variant takes the
+sketch's own quartiles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from batchlens.functions.numeric import nan_to_null
-from batchlens.storage import ensure_checkpoint_dir
+from batchlens.operators.running import running_totals
+from batchlens.storage import written
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every non-null, non-NaN cell of `columns`."""
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("value"))
-        for c in columns
-    ])
-    return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-
-
-def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, std, min and max of every column in one global aggregate
-    over the wide table (partial per task, one row to combine), unpivoted to
-    one row per column; columns without values get count 0 and nulls."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = nan_to_null(F.col(c).cast("double"))
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("column_pos"), F.lit(c).alias("column_name"),
-                 F.col(f"n{i}").cast("bigint").alias("count"), F.col(f"m{i}").alias("mean"),
-                 F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(columns)])
-    return wide.select(F.inline(rows))
-
-
-def exact_quartiles(values: DataFrame, counts: DataFrame, partitions: int | None = None,
-                    quantiles: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact interpolated quantiles per column: column_name, q, value.
-
-    `values` holds (column_name, value); `counts` holds (column_name, count).
-    """
-    spark = values.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
-    # Equal values counted together: a hot value is one row after the combine.
-    weighted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranged = (weighted.repartitionByRange(partitions, "column_name", "value")
-              .withColumn("part", F.spark_partition_id()).checkpoint())
-    # The tags are stored: another range partitioning would draw other bounds.
-    # Running count inside each range partition; a partition holds a bounded
-    # slice of distinct values, never a whole column.
-    local_w = (Window.partitionBy("part", "column_name").orderBy("value")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("local_end", F.sum("n").over(local_w))
-    # Offset of each partition within its column: one row per (partition, column).
-    totals = ranged.groupBy("column_name", "part").agg(F.sum("n").alias("part_n"))
-    offset_w = (Window.partitionBy("column_name").orderBy("part")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("offset", F.coalesce(F.sum("part_n").over(offset_w), F.lit(0)))
-    ranked = (local.join(offsets.select("column_name", "part", "offset"), ["column_name", "part"])
-              .withColumn("last", F.col("offset") + F.col("local_end") - F.lit(1))
-              .withColumn("first", F.col("last") - F.col("n") + F.lit(1)))
-    # Ranks each quantile needs: floor and ceiling of (count - 1) q.
-    wanted = counts.select(
-        "column_name",
-        F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q"),
-        F.col("count"),
-    ).withColumn("pos", (F.col("count") - F.lit(1)).cast("double") * F.col("q"))
-    wanted = (wanted.withColumn("lo", F.floor("pos").cast("bigint"))
-              .withColumn("hi", F.ceil("pos").cast("bigint"))
-              .withColumn("frac", F.col("pos") - F.floor("pos")))
-    ends = wanted.select("column_name", "q", F.explode(F.array(F.col("lo"), F.col("hi"))).alias("rank")).distinct()
-    picked = (ranked.join(F.broadcast(ends), "column_name")
-              .where((F.col("rank") >= F.col("first")) & (F.col("rank") <= F.col("last")))
-              .select("column_name", "q", "rank", "value"))
-    lo = picked.select("column_name", "q", F.col("rank").alias("lo"), F.col("value").alias("lo_value"))
-    hi = picked.select("column_name", "q", F.col("rank").alias("hi"), F.col("value").alias("hi_value"))
-    return (wanted.join(lo, ["column_name", "q", "lo"]).join(hi, ["column_name", "q", "hi"])
-            .select("column_name", "q",
-                    (F.col("lo_value") + (F.col("hi_value") - F.col("lo_value")) * F.col("frac"))
-                    .alias("value")))
+@dataclass
+class Bracket:
+    """Bounds of the values at the ranks `first` and `last` of one column."""
+
+    column: str
+    q: float
+    low: float
+    high: float
+    first: int
+    last: int
+    below: int = 0
+
+
+def _value(column: str) -> Column:
+    return nan_to_null(F.col(column).cast("double"))
+
+
+def _profile(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float], accuracy: int) -> dict[str, Row]:
+    """count, mean, std, min, max and approximate quantiles of every column, in
+    one aggregate over the wide table: one row comes to the driver."""
+    if not columns:
+        return {}
+    row = df.agg(*[F.struct(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+        F.max(v).alias("max"), F.percentile_approx(v, list(quantiles), accuracy).alias("cuts")).alias(f"c{i}")
+        for i, v in enumerate(map(_value, columns))]).first()
+    return dict(zip(columns, row))
+
+
+def _inside(b: Bracket) -> Column:
+    return _value(b.column).between(b.low, b.high)
+
+
+def _values_at_ranks(df: DataFrame, brackets: Sequence[Bracket]) -> dict[tuple[str, float], tuple[float, float]]:
+    """The values at both ranks of every bracket, by column and q."""
+    counts = df.agg(*[F.count_if(_value(b.column) < b.low) for b in brackets],
+                    *[F.count_if(_value(b.column) <= b.high) for b in brackets]).first()
+    found, ranked, missed = {}, [], []
+    for b, below, up_to in zip(brackets, counts, counts[len(brackets):]):
+        b.below = below
+        if below > b.first or up_to <= b.last:
+            missed.append(b)
+        elif b.low == b.high:
+            found[b.column, b.q] = b.low, b.low
+        else:
+            ranked.append(b)
+    if ranked:
+        near = df.filter(reduce(or_, map(_inside, ranked))).select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("bracket"), F.when(_inside(b), _value(b.column)).alias("value"))
+            for i, b in enumerate(ranked)]))).filter("value is not null")
+        ordered = running_totals(near.groupBy("bracket", "value").agg(F.count("*").alias("n")), "value", ["n"], ["bracket"])
+        wanted = df.sparkSession.createDataFrame(
+            [(i, rank - b.below) for i, b in enumerate(ranked) for rank in sorted({b.first, b.last})], "bracket int, rank long")
+        # At most two values per bracket come to the driver.
+        picked = ordered.join(F.broadcast(wanted), "bracket").filter(
+            "rank >= n_before and rank < n_before + n").select("bracket", "rank", "value").collect()
+        at = {(r["bracket"], r["rank"]): r["value"] for r in picked}
+        for i, b in enumerate(ranked):
+            found[b.column, b.q] = at[i, b.first - b.below], at[i, b.last - b.below]
+    if missed:
+        found |= _values_at_ranks(df, [replace(b, low=float("-inf"), high=float("inf")) for b in missed])
+    return found
+
+
+def exact_quantiles(df: DataFrame, profile: dict[str, Row], quantiles: Sequence[float]) -> dict[tuple[str, float], float]:
+    """Interpolated quantiles by column and q; `profile` holds the counts and,
+    for each quantile in turn, a lower and an upper bound."""
+    brackets = []
+    for column, stats in profile.items():
+        for i, q in enumerate(quantiles if stats["count"] else ()):
+            position = (stats["count"] - 1) * q
+            brackets.append(Bracket(column, q, *stats["cuts"][2 * i:2 * i + 2], math.floor(position), math.ceil(position)))
+    at = _values_at_ranks(df, brackets) if brackets else {}
+    exact = {}
+    for b in brackets:
+        low, high = at[b.column, b.q]
+        exact[b.column, b.q] = low + (high - low) * ((profile[b.column]["count"] - 1) * b.q - b.first) if low != high else low
+    return exact
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True,
                     accuracy: int = 10000) -> DataFrame:
     """One row per column: column_name, count, mean, std, min, p25, p50, p75, max.
 
-    With `exact=False` the quartiles come from `percentile_approx` with the
-    given accuracy (rank error at most count / accuracy).
+    `accuracy` is that of the sketches: ranks are off by at most count /
+    accuracy. With `exact=False` their quartiles are the result; otherwise they
+    only bound it. `df` is computed once.
     """
-    stats = _moments(df, columns)
-    values = _long_values(df, columns)
     if exact:
-        quart = exact_quartiles(values, stats.select("column_name", "count"))
+        df = written(df.select(*columns))
+        reach = 2 / accuracy
+        profile = _profile(df, columns, [min(max(q + d, 0.0), 1.0) for q in QUARTILES for d in (-reach, reach)], accuracy)
+        quartiles = exact_quantiles(df, profile, QUARTILES)
     else:
-        quart = values.groupBy("column_name").agg(
-            F.percentile_approx("value", list(QUARTILES), accuracy).alias("_pq")
-        ).select("column_name", F.inline(F.arrays_zip(
-            F.array(*[F.lit(float(q)) for q in QUARTILES]).alias("q"), F.col("_pq").alias("value"))))
-    pivot = quart.groupBy("column_name").agg(*[
-        F.max(F.when(F.col("q") == F.lit(q), F.col("value"))).alias(f"p{int(q * 100)}")
-        for q in QUARTILES
-    ])
-    full = stats.join(pivot, "column_name", "left")
-    return (full.select(
-        "column_name", "count",
-        *[F.col(c).cast("double").alias(c) for c in SUMMARY_COLUMNS[2:]],
-        "column_pos")
-        .orderBy("column_pos").drop("column_pos"))
+        profile = _profile(df, columns, QUARTILES, accuracy)
+        quartiles = {(c, q): v for c, stats in profile.items() for q, v in zip(QUARTILES, stats["cuts"] or ())}
+    rows = [(c, s["count"], s["mean"], s["std"], s["min"], *(quartiles.get((c, q)) for q in QUARTILES), s["max"])
+            for c, s in profile.items()]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count long, " + ", ".join(f"{c} double" for c in SUMMARY_COLUMNS[2:])).coalesce(1)
 
 
 def numeric_profile_by_group(df: DataFrame, group: str, columns: Sequence[str],

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.schema import BATCH_VERSION_COLUMNS, KEY, RECORDED_AT
@@ -44,6 +44,22 @@ def current_batches(batches: DataFrame, columns: Sequence[str] | None = None) ->
     return latest_versions(batches, columns)
 
 
+def with_validity(batches: DataFrame, key: str = KEY, order: str = RECORDED_AT) -> DataFrame:
+    """Every version of the feed with `valid_until`, when a later version of the
+    same batch was recorded (null for the current one), and `first_recorded`,
+    when the batch was first heard of. Copies of a version count once; they are
+    dropped before versions of a batch meet in one task."""
+    versions = Window.partitionBy(key)
+    return batches.dropDuplicates([key, order]).select(
+        "*", F.lead(order).over(versions.orderBy(order)).alias("valid_until"),
+        F.min(order).over(versions).alias("first_recorded"))
+
+
+def valid_before(moment: Column, order: str = RECORDED_AT) -> Column:
+    """Whether a version was the latest of those recorded before `moment`."""
+    return (F.col(order) < moment) & (F.col("valid_until").isNull() | (F.col("valid_until") >= moment))
+
+
 # Reference SQL (DuckDB) of the current state, over a view named `batches`.
 CURRENT_BATCHES_SQL = (
     "SELECT * FROM batches "

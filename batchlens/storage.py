@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "batchlens.output.dir"
 
@@ -57,3 +57,12 @@ def stable_location(spark: SparkSession, name: str, *identity: str) -> str:
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """A new checkpoint folder for a streaming query."""
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """`df` written to a new Parquet folder under the checkpoint folder and read
+    back: computed once, safe from lost executors, and later reads take only the
+    columns that they need."""
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
