@@ -231,3 +231,26 @@ def risk_verdict(scored: DataFrame) -> DataFrame:
         .when(F.col("prediction").isNotNull(), F.lit("Low")).alias("risk"),
         round_half_up(F.col("defect_probability") * F.lit(100.0), 2).alias("probability_pct"),
     )
+
+
+def feature_effects(model: PipelineModel, rows: DataFrame, key: str,
+                    defaults: dict[str, float] = FORM_DEFAULTS) -> DataFrame:
+    """How far each feature moves a row's defect probability from where it would
+    be with that feature at its default: key, feature, value, defect_probability,
+    default_probability and effect. The forest scores each row once as it is and
+    once per feature; no shuffle."""
+    own = rows.select(key, F.struct(*FEATURES).alias("own"))
+
+    def with_probability(scored: DataFrame, changed: str | None) -> DataFrame:
+        settings = [F.lit(float(defaults[f])).alias(f) if f == changed else F.col(f"own.{f}").alias(f) for f in FEATURES]
+        return predict(model, scored.select("*", *settings), keep=scored.columns).drop("prediction").withColumnRenamed(
+            "defect_probability", f"without_{changed}" if changed else "as_is")
+
+    scored = own
+    for changed in (None, *FEATURES):
+        scored = with_probability(scored, changed)
+    effects = scored.select(key, "as_is", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"own.{f}").alias("value"), F.col(f"without_{f}").alias("default_probability"))
+        for f in FEATURES])))
+    return effects.select(key, "feature", "value", F.col("as_is").alias("defect_probability"), "default_probability",
+                          (F.col("as_is") - F.col("default_probability")).alias("effect"))

@@ -17,11 +17,10 @@ from batchlens.operators.validation import (CODES, POSITIVE, RANGES, distinct_ve
                                             with_issues)
 from batchlens.operators.versions import CURRENT_BATCHES_SQL, current_batches
 from batchlens.plans.reference_sql import with_current
-from batchlens.schema import (BATCH_COLUMNS, BATCH_VERSION_COLUMNS, BATCH_VERSION_SCHEMA,
-                              DOUBLE_COLUMNS)
+from batchlens.schema import BATCH_COLUMNS, BATCH_VERSION_COLUMNS, DOUBLE_COLUMNS
 from batchlens.sources import csv_exports, files
 from batchlens.sources.tables import read_batches, read_exports, table_path
-from batchlens.storage import fresh_location
+from batchlens.storage import fresh_location, output_root
 
 # The statement `sql_query` runs when none is given: defects per machine.
 DEFAULT_SQL = (
@@ -50,7 +49,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = csv_exports.parse_exports(read_exports(spark, data_dir))
     location = fresh_location(spark, "csv_quarantine")
     return files.replace_table(csv_exports.quarantined_lines(parsed),
-                               _run_name("export_quarantine"), location)
+                               "export_quarantine", location)
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -68,10 +67,10 @@ def load_exports(spark: SparkSession, exports: DataFrame, table: str, location:
     return files.replace_table(csv_exports.loaded_rows(parsed), table, f"{location}/table")
 
 
-def load_batches_csv(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def load_batches_csv(spark: SparkSession, data_dir: str, table: str = "production_batches") -> DataFrame:
     """Load the CSV exports into the production table `table`, replacing what it
-    held (a new table without a name), and quarantine bad lines."""
-    return load_exports(spark, read_exports(spark, data_dir), table or _run_name("production"),
+    held, and quarantine bad lines."""
+    return load_exports(spark, read_exports(spark, data_dir), table,
                         fresh_location(spark, "load_batches_csv"))
 
 
@@ -100,18 +99,16 @@ def table_ensure(spark: SparkSession, data_dir: str, table: str | None = None) -
                                    fresh_location(spark, "table_ensure"))
 
 
-def table_replace(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Load all batch versions into the table `table` (a new one without a
-    name), replacing earlier content."""
-    return files.replace_table(read_batches(spark, data_dir), table or _run_name("batches"),
+def table_replace(spark: SparkSession, data_dir: str, table: str = "batch_versions") -> DataFrame:
+    """Load all batch versions into the table `table`, replacing earlier content."""
+    return files.replace_table(read_batches(spark, data_dir), table,
                                fresh_location(spark, "table_replace"))
 
 
-def csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all batch versions as CSV with a header and read them back."""
-    location = fresh_location(spark, "csv_write")
-    files.write_csv(read_batches(spark, data_dir), location)
-    return files.read_csv(spark, location, BATCH_VERSION_SCHEMA)
+def csv_write(spark: SparkSession, data_dir: str, table: str = "batch_versions_csv") -> DataFrame:
+    """Write all batch versions as CSV with a header, in place of what the table
+    `table` read before, and read them back."""
+    return files.replace_csv(read_batches(spark, data_dir), table, f"{output_root(spark)}/csv_write")
 
 
 def batch_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +143,7 @@ def write_validation(batches: DataFrame, location: str, prefix: str) -> DataFram
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into clean versions and a quarantine with reasons."""
     return write_validation(read_batches(spark, data_dir), fresh_location(spark, "validate_batches"),
-                            _run_name("batches"))
+                            "batch_versions")
 
 
 def batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,11 +151,11 @@ def batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     exports winning; writes the quarantine and the merged table."""
     location = fresh_location(spark, "batch_upsert")
     parsed = _stored(csv_exports.parse_exports(read_exports(spark, data_dir)), f"{location}/parsed")
-    files.replace_table(csv_exports.quarantined_lines(parsed), _run_name("export_quarantine"),
+    files.replace_table(csv_exports.quarantined_lines(parsed), "upsert_quarantine",
                         f"{location}/quarantine")
     loaded = parsed.where(F.col("reason").isNull())
     merged = merge_exports(read_batches(spark, data_dir), loaded)
-    return files.replace_table(merged, _run_name("batches_merged"), f"{location}/merged")
+    return files.replace_table(merged, "batches_merged", f"{location}/merged")
 
 
 def run_sql(spark: SparkSession, current: DataFrame, sql: str, args: dict | None = None,

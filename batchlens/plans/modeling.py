@@ -16,9 +16,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.functions.draws import keyed_uniform as keyed_uniform_draw
 from batchlens.functions.rules import risk_score
 from batchlens.operators import metrics
 from batchlens.operators import model as M
+from batchlens.operators.calibration import calibrate, fit_calibration
+from batchlens.operators.neighbours import nearest_rows
 from batchlens.operators.synthesis import seeded_columns as seeded_columns_op
 from batchlens.operators.synthesis import seeded_labels as draw_seeded_labels
 from batchlens.operators.synthesis import synthetic_batches as synthetic_batches_op
@@ -248,6 +251,30 @@ def risk_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "risk", "probability_pct")
 
 
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each setting of a valid request raises or lowers its defect probability."""
+    filled = M.fill_form_defaults(read_scoring_requests(spark, data_dir)).where("is_valid")
+    return M.feature_effects(load_or_fit(spark, data_dir), filled, "request_id")
+
+
+def calibrated_defect_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-side batches with the class-balanced forest's defect probability and
+    the same corrected for the inflation by its class weights. The forest is fitted
+    on three quarters of the training side and the correction on the last."""
+    split = _stored_split(spark, data_dir)
+    for_correction = keyed_uniform_draw("batch_id", "correction", M.SEED) < 0.25
+    train = split.where("split = 'train'")
+    forest = M.fit_balanced_forest(train.where(~for_correction))
+    correction = fit_calibration(M.predict(forest, train.where(for_correction), keep=[LABEL]))
+    scored = M.predict(forest, split.where("split = 'test'"), keep=["batch_id", LABEL]).drop("prediction")
+    return calibrate(correction, scored)
+
+
+def similar_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five batches with the most similar process conditions to every defective one."""
+    return nearest_rows(_training_rows(spark, data_dir), "batch_id", FEATURES, F.col(LABEL) == 1, LABEL)
+
+
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Every request with is_valid, prediction, defect_probability, risk and
     probability_pct; invalid requests carry nulls. One pass, no join."""

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchlens.operators import reports
 from batchlens.plans.modeling import load_or_fit
 from batchlens.sources.tables import table_path
 from batchlens.storage import fresh_location, stream_checkpoint
 from batchlens.streaming.appends import question_intent_stream, run_append, verdict_stream
-from batchlens.streaming.current_state import CurrentStateSink, run_current_state
+from batchlens.streaming.current_state import current_state, run_current_state
 
 
 def table_file(data_dir: str, name: str) -> str:
@@ -22,35 +23,27 @@ def table_file(data_dir: str, name: str) -> str:
     return table_path(data_dir, name).rsplit("/", 1)[-1]
 
 
-def _current_state(spark: SparkSession, data_dir: str, name: str, target: str | None,
-                   checkpoint: str | None) -> CurrentStateSink:
-    # A new target gets one bucket per shuffle partition of the session.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sink = CurrentStateSink(target or fresh_location(spark, name), buckets=buckets)
-    run_current_state(spark, data_dir, sink, checkpoint or stream_checkpoint(spark, name),
-                      file_glob=table_file(data_dir, "batches"))
-    return sink
-
-
 def incremental_batch_load(spark: SparkSession, data_dir: str, target: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, name: str = "incremental_batch_load") -> DataFrame:
     """Stream batch versions into the current-state table by batch_id."""
-    sink = _current_state(spark, data_dir, "incremental_batch_load", target, checkpoint)
-    return sink.current(spark)
+    target = target or fresh_location(spark, name)
+    run_current_state(spark, data_dir, target, checkpoint or stream_checkpoint(spark, name),
+                      file_glob=table_file(data_dir, "batches"))
+    return current_state(spark, target)
 
 
 def stream_defects_by_machine(spark: SparkSession, data_dir: str, target: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """Defects per machine kept current as batch versions stream in."""
-    sink = _current_state(spark, data_dir, "stream_defects_by_machine", target, checkpoint)
-    return sink.defects_by_machine(spark)
+    return reports.total_defects_by_machine(
+        incremental_batch_load(spark, data_dir, target, checkpoint, "stream_defects_by_machine"))
 
 
 def stream_production_kpis(spark: SparkSession, data_dir: str, target: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Headline production figures kept current as batch versions stream in."""
-    sink = _current_state(spark, data_dir, "stream_production_kpis", target, checkpoint)
-    return sink.production_kpis(spark)
+    return reports.production_kpis(
+        incremental_batch_load(spark, data_dir, target, checkpoint, "stream_production_kpis"))
 
 
 def stream_question_intents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """CSV folders and catalog tables.
 
 CSV is written so that reading it back with the same column types gives the
-same rows: text keeps its case and surrounding spaces and tabs, null stays
-null (an empty field, as in the export format; empty text therefore reads
-back as null too), NaN stays NaN, doubles keep every digit and timestamps
-keep microseconds.
+same rows: text keeps its case, line breaks and surrounding spaces and tabs, null
+is an empty field and empty text a pair of quotes, NaN stays NaN, doubles keep
+every digit and timestamps keep microseconds.
 """
 
 from __future__ import annotations
@@ -23,19 +22,22 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
     "nanValue": "NaN",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# A file is read in one piece, since text may hold line breaks; so files are kept small.
+WRITE_OPTIONS = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""', "maxRecordsPerFile": "1000000"}
+# `nullValue` stands for an empty field while parsing, so it must differ from every text.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x01null\x01", "emptyValue": "", "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as a new CSV folder with a header. An existing folder is
     never overwritten or deleted: writing to it again fails, so the folder
     always holds exactly one copy."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     A missing path raises. With a schema, a value that does not fit its
     column fails the read instead of turning into null.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -53,9 +55,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
-                partition_by: str | None = None) -> DataFrame:
-    """Make the catalog table `name` read the Parquet data at `path`. Data
-    partitioned by a column needs its schema and that column's name.
+                partition_by: str | None = None, source: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Make the catalog table `name` read the data at `path`, Parquet files unless
+    `source` names another format. Data partitioned by a column needs its schema
+    and that column's name.
 
     An existing external table is re-registered (dropping an external table
     removes only its catalog entry, never its files). A managed table, whose
@@ -73,10 +77,20 @@ def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{place}'")
         spark.catalog.recoverPartitions(name)
     else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+        spark.catalog.createTable(name, path=path, source=source, schema=schema, **(options or {}))
     return spark.table(name)
 
 
+def replace_csv(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Write `df` as CSV with a header to a new folder under `location` and make
+    the catalog table `name` read it in place of what it read before. Returns the
+    table, which holds the same rows."""
+    path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    write_csv(df, path)
+    return point_table(df.sparkSession, name, path, df.schema, source="csv",
+                       options=READ_OPTIONS | {"mode": "FAILFAST", "enforceSchema": "false"})
+
+
 def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Replace the catalog table `name` with the rows of `df`, whether or not it
     existed. The rows go to a new folder under `location`, and the table is

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from batchlens.operators.questions import question_intents
 from batchlens.plans.modeling import score_requests
@@ -35,16 +36,9 @@ REQUEST_SCHEMA = T.StructType([
 ])
 
 
-def run_append(stream: DataFrame, target: str, checkpoint: str,
-               timeout_s: float | None = None) -> None:
-    """Append `stream` to Parquet files at `target` until the input available
-    now is processed."""
-    query = (stream.writeStream.format("parquet")
-             .option("path", target)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start())
+def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
+    """Run a stream from `checkpoint` until the input available now is processed."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
@@ -53,6 +47,14 @@ def run_append(stream: DataFrame, target: str, checkpoint: str,
         raise query.exception()
 
 
+def run_append(stream: DataFrame, target: str, checkpoint: str,
+               timeout_s: float | None = None) -> None:
+    """Append `stream` to Parquet files at `target` until the input available
+    now is processed."""
+    run_to_end(stream.writeStream.format("parquet").option("path", target).outputMode("append"),
+               checkpoint, timeout_s)
+
+
 def question_intent_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """question_id and intent of questions as they arrive."""

@@ -1,164 +1,23 @@
-"""Keep the current batch table, defects per machine and the headline
-figures up to date as batch versions stream in.
-
-The feed is read with Structured Streaming; each micro-batch is merged into a
-current-state table by batch_id in `foreachBatch`:
-
-* the table is split into hash buckets of batch_id;
-* an increment is first reduced to its latest version per batch, then only
-  the buckets it touches are read, merged (latest recorded_at wins; exact
-  repeats and older versions change nothing) and written as a new version
-  of those buckets; other buckets are not touched;
-* per-bucket partial aggregates (defects per machine, batch count, defect
-  sum, unit sum and count) are computed from the merged buckets and written
-  with them, so a batch moved to another machine by a correction leaves its
-  old machine;
-* a commit record lists the buckets the micro-batch wrote; it is written
-  last, and readers take, for each bucket, the newest committed version.
-
-Nothing is overwritten or deleted: every attempt writes new folders, and an
-attempt that fails before its commit record is never read. A micro-batch
-replayed after a failure merges to the same rows, so stops and restarts
-neither lose nor double a batch, and the stream's checkpoint resumes from
-the last committed offset. Superseded bucket versions stay in place until a
-maintenance job removes them.
-
-Versions are numbered by the target's own commits, not by the stream's epochs,
-and the bucket count is stored with them, so a new checkpoint or other session
-settings can continue on an old target.
-
-Layout under the root: `current/`, `machine_totals/`, `kpi_totals/` and
-`commits/`, each as `epoch=E/attempt=A/bucket=B`.
+"""Keep the current batch table up to date as batch versions stream in.
+
+The stream is a grouped `max` per batch, so Spark's state store holds the newest
+version of every batch and the checkpoint remembers it across stops. Each
+micro-batch appends the newest versions of the batches it touched to the
+target, a plain Parquet folder. Readers keep the newest row per batch. A
+micro-batch that is repeated after a failure, or a new checkpoint that starts
+over, appends rows that the target already has, and late older versions lose
+against the state: neither changes what readers see.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from batchlens.functions.numeric import round_half_up
 from batchlens.operators.versions import latest_versions
-from batchlens.schema import BATCH_VERSION_COLUMNS, BATCH_VERSION_SCHEMA, KEY
-from batchlens.storage import ensure_checkpoint_dir
+from batchlens.schema import BATCH_VERSION_COLUMNS, BATCH_VERSION_SCHEMA
+from batchlens.streaming.appends import run_to_end
 from batchlens.streaming.sources import file_stream
 
-BUCKET = "bucket"
-
-
-def bucket_of(key: str = KEY, buckets: int = 64):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-class CurrentStateSink:
-    """`foreachBatch` function that upserts batch versions under `root`."""
-
-    def __init__(self, root: str, buckets: int = 64):
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def _part(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def committed(self, spark: SparkSession) -> list[tuple[int, int, str]]:
-        """(bucket, epoch, attempt) of the newest committed version of every
-        bucket; at most one row per bucket."""
-        try:
-            commits = spark.read.parquet(self._part("commits"))
-        except AnalysisException:
-            return []
-        latest = commits.groupBy(BUCKET).agg(
-            F.max(F.struct(F.col("epoch").cast("bigint").alias("epoch"),
-                           F.col("attempt").cast("string").alias("attempt"))).alias("v"))
-        return [(r[BUCKET], r["v"]["epoch"], r["v"]["attempt"]) for r in latest.collect()]
-
-    def stored_layout(self, spark: SparkSession) -> tuple[int, int]:
-        """The target's bucket count, fixed by its first commit, and its next version."""
-        try:
-            row = spark.read.parquet(self._part("commits")).agg(
-                F.max("buckets"), F.max(F.col("epoch").cast("bigint"))).first()
-        except AnalysisException:
-            return self.buckets, 0
-        return row[0] or self.buckets, row[1] + 1
-
-    def _read(self, spark: SparkSession, name: str, versions) -> DataFrame | None:
-        if not versions:
-            return None
-        base = self._part(name)
-        paths = [f"{base}/epoch={e}/attempt={a}/{BUCKET}={b}" for b, e, a in versions]
-        return (spark.read.option("basePath", base).parquet(*paths)
-                .withColumn(BUCKET, F.col(BUCKET).cast("int")))
-
-    def __call__(self, increment: DataFrame, epoch_id: int) -> None:
-        spark = increment.sparkSession
-        ensure_checkpoint_dir(spark)
-        buckets, version = self.stored_layout(spark)
-        latest = (latest_versions(increment.select(*BATCH_VERSION_COLUMNS))
-                  .withColumn(BUCKET, bucket_of(KEY, buckets))
-                  .select(*BATCH_VERSION_COLUMNS, BUCKET)
-                  .checkpoint(eager=True))
-        # Bucket ids only: at most `buckets` small integers.
-        touched = sorted(r[0] for r in latest.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        versions = [v for v in self.committed(spark) if v[0] in set(touched)]
-        stored = self._read(spark, "current", versions)
-        if stored is None:
-            merged = latest
-        else:
-            merged = latest_versions(stored.select(*BATCH_VERSION_COLUMNS, BUCKET).unionByName(latest),
-                                     [*BATCH_VERSION_COLUMNS[1:], BUCKET]) \
-                .select(*BATCH_VERSION_COLUMNS, BUCKET).checkpoint(eager=True)
-        attempt = uuid.uuid4().hex
-        where = f"epoch={version}/attempt={attempt}"
-        self._write(merged.repartition(BUCKET), "current", where)
-        self._write(merged.groupBy(BUCKET, "machine_id").agg(
-            F.coalesce(F.sum("defect_flag"), F.lit(0)).cast("bigint").alias("total_defects")),
-            "machine_totals", where)
-        self._write(merged.groupBy(BUCKET).agg(
-            F.count(F.lit(1)).cast("bigint").alias("batches"),
-            F.coalesce(F.sum("defect_flag"), F.lit(0)).cast("bigint").alias("defects"),
-            F.sum("produced_units").cast("bigint").alias("units"),
-            F.count("produced_units").cast("bigint").alias("unit_rows")),
-            "kpi_totals", where)
-        commit = spark.createDataFrame([(b, buckets) for b in touched], f"{BUCKET} int, buckets int")
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._part('commits')}/{where}")
-
-    def _write(self, df: DataFrame, name: str, where: str) -> None:
-        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self._part(name)}/{where}")
-
-    # Readers of the maintained tables.
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, "current", self.committed(spark))
-        if df is None:
-            return spark.createDataFrame([], BATCH_VERSION_SCHEMA)
-        return df.select(*BATCH_VERSION_COLUMNS)
-
-    def defects_by_machine(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, "machine_totals", self.committed(spark))
-        if df is None:
-            return spark.createDataFrame([], "machine_id string, total_defects bigint")
-        return (df.groupBy("machine_id")
-                .agg(F.sum("total_defects").cast("bigint").alias("total_defects"))
-                .orderBy(F.col("total_defects").desc_nulls_last(), F.col("machine_id").asc_nulls_last()))
-
-    def production_kpis(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, "kpi_totals", self.committed(spark))
-        if df is None:
-            df = spark.createDataFrame([], "batches bigint, defects bigint, units bigint, unit_rows bigint")
-        totals = df.agg(
-            F.coalesce(F.sum("batches"), F.lit(0)).cast("bigint").alias("total_batches"),
-            F.coalesce(F.sum("defects"), F.lit(0)).cast("bigint").alias("total_defects"),
-            F.sum("units").alias("_units"), F.sum("unit_rows").alias("_unit_rows"))
-        return totals.select(
-            "total_batches", "total_defects",
-            round_half_up(F.try_divide(F.col("_units").cast("double"),
-                                       F.col("_unit_rows").cast("double")), 2)
-            .alias("avg_produced_units"))
-
 
 def batch_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -168,21 +27,18 @@ def batch_stream(spark: SparkSession, source_dir: str, file_glob: str | None = N
                        max_files_per_trigger).select(*BATCH_VERSION_COLUMNS)
 
 
-def run_current_state(spark: SparkSession, source_dir: str, sink: CurrentStateSink,
-                      checkpoint: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None,
+def run_current_state(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
+                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
                       timeout_s: float | None = None) -> None:
     """Process every batch version available in `source_dir` now, resuming
     from `checkpoint`, then stop."""
-    query = (batch_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream
-             .foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("the stream did not finish in time")
-    if query.exception() is not None:
-        raise query.exception()
+    def append(newest: DataFrame, _: int) -> None:
+        newest.write.mode("append").parquet(target)
+
+    newest = latest_versions(batch_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    run_to_end(newest.writeStream.outputMode("update").foreachBatch(append), checkpoint, timeout_s)
+
 
+def current_state(spark: SparkSession, target: str) -> DataFrame:
+    """Current batches as far as the stream has come: the newest version of each."""
+    return latest_versions(spark.read.schema(BATCH_VERSION_SCHEMA).parquet(target))

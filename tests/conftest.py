@@ -7,8 +7,13 @@ import tempfile
 
 import pytest
 
+import batchlens
 from batchlens.session import build_session
 
+# Python workers of the test session find the library from any folder.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(batchlens.__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def scratch() -> str:

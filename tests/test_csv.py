@@ -141,12 +141,29 @@ def test_csv_round_trip_keeps_every_value(spark, odd, scratch):
     p2 = f"{scratch}/csv-{uuid.uuid4().hex}"
     files.write_csv(tricky, p2)
     rows = sorted(files.read_csv(spark, p2, tricky.schema).collect(), key=lambda r: r.id)
-    # Empty text reads back as null, as an empty field does in the export format.
-    assert rows[0].t == " a\t" and rows[0].e is None and rows[0].d == 1.0000000000000002
+    assert rows[0].t == " a\t" and rows[0].e == "" and rows[0].d == 1.0000000000000002
     assert rows[0].ts.microsecond == 123456 and math.isnan(rows[0].n)
     assert rows[1].t is None and rows[1].e is None and rows[1].d is None
 
 
+def test_csv_table_holds_one_copy_of_any_text(spark, scratch):
+    texts = ["a\nb", "", None, "x\r\ny", "\r", ' "q" , ', "\\", '\\"', "#c", '""', "\n", "null", "\x00", "\u2028", '"a', "\ufeff", " "]
+    df = spark.createDataFrame([(t, i, t) for i, t in enumerate(texts)] + [(None, None, None)], "a string, n long, b string")
+    name = f"csv_{uuid.uuid4().hex[:8]}"
+    for rows in (df, df.union(df), df.limit(0), df):   # every write replaces the one before
+        assert multiset(files.replace_csv(rows, name, f"{scratch}/{name}").collect()) == multiset(rows.collect())
+        assert spark.table(name).count() == rows.count()
+
+
+@pytest.mark.parametrize("job", [loading.csv_write, loading.table_replace])
+def test_second_run_replaces_the_first(spark, sf0001, job):
+    batches = spark.read.parquet(f"{sf0001}/batches.parquet")
+    name = f"again_{uuid.uuid4().hex[:8]}"
+    job(spark, sf0001, name)
+    assert multiset(job(spark, sf0001, name).collect()) == multiset(batches.collect())
+    assert spark.table(name).count() == batches.count()
+
+
 def test_missing_csv_raises(spark, scratch):
     with pytest.raises(Exception):
         files.read_csv(spark, f"{scratch}/nothing-{uuid.uuid4().hex}", BATCH_SCHEMA).count()

@@ -12,7 +12,7 @@ from batchlens.operators import reports
 from batchlens.operators.questions import question_intents
 from batchlens.operators.versions import current_batches
 from batchlens.streaming.appends import question_intent_stream, run_append
-from batchlens.streaming.current_state import CurrentStateSink, run_current_state
+from batchlens.streaming.current_state import current_state, run_current_state
 from helpers import multiset
 
 
@@ -29,19 +29,19 @@ def test_current_state_survives_restarts(spark, odd, scratch):
     batches = spark.read.parquet(f"{odd}/batches.parquet")
     source = _split_into_files(spark, batches, f"{scratch}/feed-{uuid.uuid4().hex}", 6,
                                ["recorded_at", "batch_id"])
-    sink = CurrentStateSink(f"{scratch}/state-{uuid.uuid4().hex}", buckets=8)
+    target = f"{scratch}/state-{uuid.uuid4().hex}"
     checkpoint = f"{scratch}/ckpt-{uuid.uuid4().hex}"
     # Two files per run: three stops and restarts on the same checkpoint.
     for _ in range(3):
-        run_current_state(spark, source, sink, checkpoint, max_files_per_trigger=1)
+        run_current_state(spark, source, target, checkpoint, max_files_per_trigger=1)
     expected = current_batches(batches)
-    assert multiset(sink.current(spark).collect()) == multiset(expected.collect())
-    want_machine = reports.total_defects_by_machine(expected).collect()
-    assert multiset(sink.defects_by_machine(spark).collect()) == multiset(want_machine)
-    assert sink.production_kpis(spark).collect() == reports.production_kpis(expected).collect()
+    current = current_state(spark, target)
+    assert multiset(current.collect()) == multiset(expected.collect())
+    for report in (reports.total_defects_by_machine, reports.production_kpis):
+        assert report(current).collect() == report(expected).collect()
     # Running again with nothing new changes nothing.
-    run_current_state(spark, source, sink, checkpoint, max_files_per_trigger=1)
-    assert sink.current(spark).count() == expected.count()
+    run_current_state(spark, source, target, checkpoint, max_files_per_trigger=1)
+    assert current_state(spark, target).count() == expected.count()
 
 
 def test_correction_moves_batch_between_machines(spark, scratch):
@@ -56,12 +56,12 @@ def test_correction_moves_batch_between_machines(spark, scratch):
     ])
     source = f"{scratch}/corr-{uuid.uuid4().hex}"
     first.coalesce(1).write.parquet(source)
-    sink = CurrentStateSink(f"{scratch}/corr-state-{uuid.uuid4().hex}", buckets=4)
+    target = f"{scratch}/corr-state-{uuid.uuid4().hex}"
     ckpt = f"{scratch}/corr-ckpt-{uuid.uuid4().hex}"
-    run_current_state(spark, source, sink, ckpt)
+    run_current_state(spark, source, target, ckpt)
     later.coalesce(1).write.mode("append").parquet(source)
-    run_current_state(spark, source, sink, ckpt)
-    got = {r.machine_id: r.total_defects for r in sink.defects_by_machine(spark).collect()}
+    run_current_state(spark, source, target, ckpt)
+    got = {r.machine_id: r.total_defects for r in reports.total_defects_by_machine(current_state(spark, target)).collect()}
     assert got == {"M1": 1, "M2": 1}
 
 
@@ -77,20 +77,21 @@ def test_question_stream_no_loss_no_doubles(spark, odd, scratch):
     assert multiset(got.collect()) == multiset(question_intents(questions).collect())
 
 
-def test_uncommitted_attempt_is_never_read(spark, scratch):
+def test_unfinished_and_repeated_increments_change_nothing(spark, scratch):
     from helpers import batch_rows
     feed = batch_rows(spark, [{"batch_id": i, "defect_flag": i % 2} for i in range(1, 9)])
     source = f"{scratch}/unc-{uuid.uuid4().hex}"
     feed.coalesce(1).write.parquet(source)
-    sink = CurrentStateSink(f"{scratch}/unc-state-{uuid.uuid4().hex}", buckets=4)
-    run_current_state(spark, source, sink, f"{scratch}/unc-ckpt-{uuid.uuid4().hex}")
-    before = multiset(sink.current(spark).collect())
-    # Made-up rows of an attempt that died before its commit record; they
-    # must not count.
-    junk = batch_rows(spark, [{"batch_id": 1, "defect_flag": 1, "machine_id": "M9"}]).withColumn("bucket", F.lit(0))
-    junk.write.partitionBy("bucket").parquet(f"{sink.root}/current/epoch=7/attempt=dead")
-    assert multiset(sink.current(spark).collect()) == before
-    assert sink.production_kpis(spark).collect()[0].total_batches == 8
+    target = f"{scratch}/unc-state-{uuid.uuid4().hex}"
+    run_current_state(spark, source, target, f"{scratch}/unc-ckpt-{uuid.uuid4().hex}")
+    before = multiset(current_state(spark, target).collect())
+    # A micro-batch that is repeated after a failure appends its rows again.
+    feed.write.mode("append").parquet(target)
+    # Made-up rows of a write that died before it was committed; they must not count.
+    junk = batch_rows(spark, [{"batch_id": 1, "defect_flag": 1, "machine_id": "M9", "recorded_at": dt.datetime(2025, 1, 1)}])
+    junk.write.parquet(f"{target}/_temporary/0")
+    assert multiset(current_state(spark, target).collect()) == before
+    assert reports.production_kpis(current_state(spark, target)).collect()[0].total_batches == 8
 
 
 def test_request_stream_matches_batch_scoring(spark, sf0001, scratch):
@@ -109,13 +110,19 @@ def test_request_stream_matches_batch_scoring(spark, sf0001, scratch):
     assert multiset(got.collect()) == multiset(score_requests(model, requests).collect())
 
 
-def test_target_continues_under_new_checkpoint_and_bucket_setting(spark, scratch):
+def test_target_continues_under_new_checkpoint_and_partition_setting(spark, scratch):
     from helpers import batch_rows
-    root = f"{scratch}/moved-state-{uuid.uuid4().hex}"
+    source, target = (f"{scratch}/moved-{n}-{uuid.uuid4().hex}" for n in ("feed", "state"))
     first = [{"batch_id": i, "produced_units": 1} for i in range(40)]
-    CurrentStateSink(root, buckets=4)(batch_rows(spark, first), 7)
+    batch_rows(spark, first).write.parquet(source)
+    run_current_state(spark, source, target, f"{scratch}/moved-ckpt-{uuid.uuid4().hex}")
     later = [r | {"produced_units": 2, "recorded_at": dt.datetime(2024, 6, 1)} for r in first]
-    sink = CurrentStateSink(root, buckets=8)
-    sink(batch_rows(spark, later), 0)   # a new checkpoint counts from 0 again
-    rows = sink.current(spark).collect()
+    batch_rows(spark, later).write.mode("append").parquet(source)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:   # a new checkpoint starts over
+        run_current_state(spark, source, target, f"{scratch}/moved-ckpt-{uuid.uuid4().hex}", max_files_per_trigger=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = current_state(spark, target).collect()
     assert len(rows) == 40 and {r.produced_units for r in rows} == {2}
