@@ -1,22 +1,25 @@
 """Toxicity by two class-conditional Kneser-Ney models.
 
-Both models predict a byte from the four before it. Counts say in how many
-example texts of the class an expression (five bytes) occurs. Each model
-discounts them and backs off to one distribution that both share: the
-Kneser-Ney continuation counts, in how many different contexts a byte follows
-the last three. An expression that is rare or about as common in both classes
-tells nothing but noise, so both models leave it to the shared counts, where
-it cancels out. What is left are the fragments of words that mark a class,
-in any language and with any ending.
-
-A text's evidence is the difference of the models' log-likelihoods per byte.
+Both models give each word the chance that a text of their class holds it. As in
+Kneser-Ney smoothing, words are counted by the number of different texts they
+occur in, every count is discounted, and what the discount takes goes to one
+distribution that both models share: how many texts of either class hold the
+word. The discount is as large as chance makes a class's count stray from what the
+shared counts predict. So the models agree on words that are rare or about as
+common in both classes, and these cancel out; words that mark a class keep most of
+their weight, also those of a dozen texts.
+
+A text's evidence is the difference of the models' log-likelihoods per word.
 A logistic curve, fitted on examples that the models have not seen, turns it
 into a score from 0 to 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,68 +30,53 @@ from pyspark.sql import functions as F
 from batchlens.llm.samples import labelled_texts
 from batchlens.llm.words import record_batch, utf8
 
-ORDER = 5                # bytes of an expression
-DISCOUNT = 0.75
+DISCOUNT = 0.75          # texts taken off every count, and
+STANDARD_ERRORS = 3.0    # what chance explains
 EXAMPLES_PER_CLASS = 4000
 LONGEST_EXAMPLE = 20_000
-LEAST_RATIO = 1.0        # log ratio below which an expression is common to both classes
-LEAST_EVIDENCE = 12.0    # chi-square below which it is rare
 
+_WORD = re.compile(r"[^\W\d_]+")
 
-def expressions(text: bytes) -> np.ndarray:
-    """Every run of five bytes of the lower-cased text, single-spaced, as an integer."""
-    data = np.frombuffer(b" " + b" ".join(text.lower().split()) + b" ", np.uint8)
-    runs = np.zeros(max(0, len(data) - ORDER + 1), np.int64)
-    for i in range(ORDER):
-        runs = (runs << 8) | data[i:i + len(runs)]
-    return runs
+
+def words(text: bytes) -> list[str]:
+    """Runs of letters, in lower case."""
+    return _WORD.findall(text.decode().lower())
 
 
 @dataclass
 class ToxicityModel:
-    """Log ratios of the telling expressions and the logistic curve."""
+    """Log ratios of the words on which the models differ, and the logistic curve."""
 
-    runs: np.ndarray
-    ratios: np.ndarray
+    ratios: Mapping[str, float]
     slope: float = 0.0
     offset: float = 0.0
 
     def evidence(self, text: bytes) -> float:
-        runs = expressions(text)
-        if not len(runs) or not len(self.runs):
-            return 0.0
-        at = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
-        return float(self.ratios[at[self.runs[at] == runs]].sum() / len(runs))
+        found = words(text)
+        # An exact sum: sets have no fixed order.
+        return math.fsum(self.ratios[w] for w in self.ratios.keys() & set(found)) / max(1, len(found))
 
     def score(self, text: bytes) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.offset, -30, 30))))
 
 
 def class_ratios(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> ToxicityModel:
-    """Log of P(expression | toxic) / P(expression | ordinary), for telling ones."""
-    found = [np.unique(np.concatenate([np.unique(expressions(t)) for t in texts] or [np.empty(0, np.int64)]),
-                       return_counts=True) for texts in (toxic, ordinary)]
-    runs = np.union1d(found[0][0], found[1][0])
-    counts = np.zeros((2, len(runs)))
-    for row, (keys, n) in zip(counts, found):
-        row[np.searchsorted(runs, keys)] = n
-    # Shared backoff: different first bytes before the last four, per context of three.
-    tails, tail = np.unique(runs & ((1 << 8 * (ORDER - 1)) - 1), return_inverse=True)
-    followed = np.bincount(tail, minlength=len(tails)).astype(float)
-    _, context = np.unique(tails >> 8, return_inverse=True)
-    shared = (followed / np.bincount(context, followed)[context])[tail] if len(runs) else followed
-    _, context = np.unique(runs >> 8, return_inverse=True)
-    likely = []
-    for n in counts:
-        kept = np.maximum(n - DISCOUNT, 0)
-        total = np.bincount(context, n)[context] if len(runs) else n
-        left = total - (np.bincount(context, kept)[context] if len(runs) else n)
-        likely.append((kept + (left + 1) * shared) / (total + 1))
-    ratio = np.log(likely[0] / likely[1]) if len(runs) else shared
-    a, b = counts[0] / max(1, len(toxic)), counts[1] / max(1, len(ordinary))
-    even = (len(toxic) + len(ordinary)) / 2
-    telling = (np.abs(ratio) >= LEAST_RATIO) & (even * (a - b) ** 2 >= LEAST_EVIDENCE * (a + b))
-    return ToxicityModel(runs[telling], ratio[telling])
+    """Log of P(word | toxic) / P(word | ordinary) where the two differ."""
+    counts = [Counter(w for t in texts for w in set(words(t))) for texts in (toxic, ordinary)]
+    sizes = [len(toxic), len(ordinary)]
+    ratios = {}
+    for word in counts[0].keys() | counts[1].keys():
+        shared = (counts[0][word] + counts[1][word]) / sum(sizes)
+        likely = []
+        for own, size, other in zip(counts, sizes, sizes[::-1]):
+            expected = size * shared
+            discount = DISCOUNT + STANDARD_ERRORS * math.sqrt(expected * other / sum(sizes))
+            beyond = own[word] - expected
+            kept = math.copysign(max(abs(beyond) - discount, 0.0), beyond)
+            likely.append(shared + kept / (size + 0.5))
+        if likely[0] != likely[1]:
+            ratios[word] = math.log(likely[0] / likely[1])
+    return ToxicityModel(ratios)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -110,12 +98,12 @@ def fit(examples: Sequence[tuple[int, bytes]], toxic_share: float) -> ToxicityMo
     `toxic_share` is the share of toxic texts to expect. With fewer than two
     examples of a class, one for the models and one for the curve, every text
     scores the share; so it does when there are fewer than about 30 examples in
-    all, too few for any expression to be telling."""
+    all, too few for any word to be telling."""
     by_class = {c: [t for label, t in examples if label == c] for c in (1, 0)}
     toxic_share = min(max(toxic_share, 1e-3), 1 - 1e-3)
     prior = float(np.log(toxic_share / (1 - toxic_share)))
     if min(map(len, by_class.values())) < 2:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0, prior)
+        return ToxicityModel({}, 0.0, prior)
     learn = {c: [t for i, t in enumerate(texts) if i % 4] for c, texts in by_class.items()}
     model = class_ratios(learn[1], learn[0])
     held = [(c, t) for c, texts in by_class.items() for t in texts[::4]]
