@@ -1,42 +1,52 @@
 """Near-duplicate vectors: balanced binary codes, multi-index Hamming tables, exact cosine.
 
 1. Iterative quantisation learns, on a bounded sample and for each length of
-   vectors, a rotation of the centred vectors whose signs make balanced 64-bit
-   codes that stay close for close vectors. Lengths with fewer sampled vectors
-   than bits take random directions.
-2. Each code is cut into six parts, one per table. Two codes that differ in at
-   most 11 bits agree in some part up to one bit, so looking up a part and its
-   one-bit neighbours in its table finds them. A pair that meets in several
-   tables is taken from the first.
-3. Pairs whose whole codes are close are compared by the original vectors.
-
-Equal vectors share one representative before any of this, so copies never
-multiply into pairs.
+   vectors, rotations of the centred vectors whose signs make balanced codes that
+   stay close for close vectors. Lengths with fewer sampled vectors than bits take
+   random directions.
+2. The codes are cut into parts, one per table. Vectors meet where a whole part
+   agrees. Parts grow with the logarithm of the number of vectors, so that a part is
+   shared by about one other vector by chance however large the table is, and
+   there are as many tables as it takes to find links at the threshold.
+3. Pairs whose first codes are close are compared by the original vectors.
+
+Equal vectors are one node before any of this, so copies never multiply into
+pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.components import components
-from batchlens.storage import ensure_checkpoint_dir
+from batchlens.llm.stored import stored
 
 SIMILARITY = 0.95
-BITS = 64
-PARTS = (11, 11, 11, 11, 10, 10)   # bits of each table's part
-FARTHEST = 20                      # differing bits above which a pair is not compared
-SAMPLE = 20_000                    # vectors, about, that the rotation is learned from
-ROUNDS = 50
+BITS = 64              # of one code
+FARTHEST = 20          # differing bits of the first codes above which a pair is not compared
+RECALL = 0.998         # share of the pairs right at the threshold that the tables should find
+SAMPLE = 5_000         # vectors, about, that the rotations are learned from
+ROUNDS = 30
+
+
+def tables_for(vectors: int, similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[int, int]:
+    """Bits of a part and number of tables. A bit differs between two vectors as
+    often as a random plane separates them: their angle as a share of a half turn."""
+    part = max(8, math.ceil(math.log2(max(vectors, 1))))
+    agree = (1 - math.acos(similarity) / math.pi) ** part
+    return part, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
 def learn_codes(vectors: np.ndarray, bits: int = BITS, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     """Mean and projection (dimensions x bits) by iterative quantisation: turn
-    the principal directions until the signs fit the projected vectors best."""
+    the principal directions until the signs fit the projected vectors best. Each
+    seed starts from, and ends in, another rotation."""
     dimensions = vectors.shape[1]
     rng = np.random.default_rng(seed)
     if not len(vectors):
@@ -55,23 +65,15 @@ def learn_codes(vectors: np.ndarray, bits: int = BITS, seed: int = 42) -> tuple[
     return mean, directions @ rotation
 
 
-def encode(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """64-bit codes of the vectors' signs, as signed integers."""
-    signs = (vectors - mean) @ projection >= 0
-    return np.packbits(signs, axis=1).view(">i8").ravel().astype(np.int64)
-
-
-def _parts(code: Column) -> list[Column]:
-    shifts = np.cumsum((0, *PARTS[:-1])).tolist()
-    return [F.shiftrightunsigned(code, s).bitwiseAND(F.lit((1 << b) - 1)) for s, b in zip(shifts, PARTS)]
+def signs(vectors: np.ndarray, models: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The bits of all codes side by side."""
+    return np.concatenate([(vectors - mean) @ projection >= 0 for mean, projection in models], axis=1)
 
 
-def _meeting_table(a: Column, b: Column) -> Column:
-    """The first table in which two codes agree up to one bit."""
-    table = F.lit(None).cast("int")
-    for t, part in reversed(list(enumerate(_parts(a.bitwiseXOR(b))))):
-        table = F.when(F.bit_count(part) <= 1, t).otherwise(table)
-    return table
+def unit_vectors(x: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; dividing by the greatest component first keeps squares in range."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: float = SIMILARITY) -> DataFrame:
@@ -82,61 +84,61 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: f
     (whether it is that row). Vectors that are null, zero, or hold null or
     non-finite components link with nothing; so do rows without an id. Vectors
     of different lengths never link. Rows that repeat an id count as rows of
-    their own in n_links. An empty table gives an empty result.
+    their own. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    sound = rows.filter(F.col("id").isNotNull() & (squares > 0) & (squares < float("inf")))
-    lead = sound.groupBy("vector").agg(F.min("id").alias("lead"), F.count("*").alias("copies")).checkpoint()
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = rows.filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    nodes = stored(sound.groupBy("vector").agg(F.min("id").alias("lead"), F.count("*").alias("copies")).withColumn(
+        "node", F.monotonically_increasing_id()))
+    count = nodes.count()
+    part, tables = tables_for(count, similarity)
+    codes = -(-part * tables // BITS)
     # A stable share of the vectors, about SAMPLE of them.
     place = F.pmod(F.xxhash64("lead"), F.lit(1 << 30))
-    sample = lead.filter(place <= (1 << 30) * min(1.0, SAMPLE / max(1, lead.count()))).orderBy("lead").select(
+    sample = nodes.filter(place <= (1 << 30) * min(1.0, SAMPLE / max(1, count))).orderBy("lead", "vector").select(
         "vector").toPandas()["vector"]
     lengths = sample.map(len)
     learned = {}
     for length, found in lengths.value_counts().items():
         if found >= BITS:
-            unit = np.array(sample[lengths == length].tolist())
-            learned[length] = learn_codes(unit / np.linalg.norm(unit, axis=1, keepdims=True))
+            unit = unit_vectors(np.array(sample[lengths == length].tolist()))
+            learned[length] = [learn_codes(unit, seed=seed) for seed in range(codes)]
     models = spark.sparkContext.broadcast(learned)
 
-    def add_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column(1).value_lengths().to_numpy()
             for length in np.unique(sizes).tolist():
-                part = batch.filter(pa.array(sizes == length))
-                x = part.column(1).flatten().to_numpy().reshape(-1, length)
-                x = x / np.linalg.norm(x, axis=1, keepdims=True)
-                unit_vectors = pa.ListArray.from_arrays(np.arange(0, x.size + 1, length, dtype=np.int32), x.ravel())
-                model = models.value.get(length) or learn_codes(np.empty((0, length)))
+                own = batch.filter(pa.array(sizes == length))
+                x = unit_vectors(own.column(1).flatten().to_numpy().reshape(-1, length))
+                bits = signs(x, models.value.get(length) or [learn_codes(np.empty((0, length)), seed=s) for s in range(codes)])
+                code = np.packbits(bits[:, :BITS], axis=1).view(">i8").ravel().astype(np.int64)
+                parts = bits[:, :part * tables].reshape(len(x), tables, part) @ (1 << np.arange(part, dtype=np.int64))
+                lists = lambda a: pa.ListArray.from_arrays(np.arange(0, a.size + 1, a.shape[1], dtype=np.int32), a.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(np.full(len(x), length, np.int32)), unit_vectors,
-                     pa.array(encode(x, *model))], names=["lead", "copies", "length", "unit", "code"])
-
-    kind = dict(rows.dtypes)["id"]
-    coded = lead.select("lead", "vector", "copies").mapInArrow(
-        add_codes, f"lead {kind}, copies long, length int, unit array<double>, code long").checkpoint()
-
-    parts = _parts(F.col("code"))
-    stored = coded.select("lead", "code", "length", F.posexplode(F.array(*parts)).alias("table", "part"))
-    near = [F.array(p, *(p.bitwiseXOR(F.lit(1 << k)) for k in range(b))) for p, b in zip(parts, PARTS)]
-    asked = coded.select("lead", "code", "length", F.posexplode(F.array(*near)).alias("table", "near")).select(
-        F.col("lead").alias("a"), F.col("code").alias("code_a"), "length", "table", F.explode("near").alias("part"))
-    candidates = asked.join(stored.toDF("b", "code_b", "length", "table", "part"), ["length", "table", "part"]).filter(
-        (F.col("a") < F.col("b"))
-        & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= FARTHEST)
-        & (_meeting_table(F.col("code_a"), F.col("code_b")) == F.col("table"))).select("a", "b")
+                    [own.column(0), own.column(2), pa.array(np.full(len(x), length, np.int32)), lists(x), pa.array(code),
+                     lists(parts)], names=["node", "copies", "length", "unit", "code", "parts"])
+
+    coded = stored(nodes.select("node", "vector", "copies").mapInArrow(
+        add_parts, "node long, copies long, length int, unit array<double>, code long, parts array<long>"))
+    table = coded.select("node", "code", "length", F.posexplode("parts").alias("table", "part"))
+    candidates = table.toDF("a", "code_a", "length", "table", "part").join(
+        table.toDF("b", "code_b", "length", "table", "part"), ["length", "table", "part"]).filter(
+        (F.col("a") < F.col("b")) & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= FARTHEST)).select(
+        "a", "b").distinct()
     cosine = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    links = (candidates.join(coded.select(F.col("lead").alias("a"), F.col("unit").alias("unit_a"), F.col("copies").alias("copies_a")), "a")
-             .join(coded.select(F.col("lead").alias("b"), F.col("unit").alias("unit_b"), F.col("copies").alias("copies_b")), "b")
-             .filter(cosine >= similarity).select("a", "b", "copies_a", "copies_b").checkpoint())
-    linked = links.select(F.col("a").alias("lead"), F.col("copies_b").alias("n")).unionByName(
-        links.select(F.col("b").alias("lead"), F.col("copies_a").alias("n"))).groupBy("lead").agg(F.sum("n").alias("others"))
-    groups = lead.join(linked, "lead", "left").join(components(links).toDF("lead", "component"), "lead", "left").select(
-        F.col("vector"), F.coalesce("component", "lead").alias("component"),
-        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    side = lambda name: coded.select(F.col("node").alias(name), F.col("unit").alias(f"unit_{name}"), F.col("copies").alias(f"copies_{name}"))
+    links = stored(candidates.join(side("a"), "a").join(side("b"), "b").filter(cosine >= similarity).select(
+        "a", "b", "copies_a", "copies_b"))
+    linked = links.select(F.col("a").alias("node"), F.col("copies_b").alias("n")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("copies_a").alias("n"))).groupBy("node").agg(F.sum("n").alias("others"))
+    grouped = nodes.join(linked, "node", "left").join(components(links).toDF("node", "of"), "node", "left").withColumn(
+        "of", F.coalesce("of", "node"))
+    leaders = grouped.groupBy("of").agg(F.min("lead").alias("component"))
+    groups = grouped.join(leaders, "of").select(
+        "vector", "component", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return rows.join(groups, (rows["vector"] == groups["vector"]) & rows["id"].isNotNull(), "left").select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
