@@ -22,9 +22,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchlens.storage import ensure_checkpoint_dir
 
@@ -33,7 +34,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
 
-_SETTLED = "id {id}, source string, size long, extra double, base int, draw double, deal long, taken int"
 
 
 def source_targets(sizes: Iterable[tuple[str | None, int]], weights: Sequence[float] = WEIGHTS,
@@ -87,22 +87,19 @@ def pivotal_round(size: np.ndarray, chance: np.ndarray, draw: np.ndarray) -> np.
     return out
 
 
-def _settle_group(rows: pd.DataFrame) -> pd.DataFrame:
+def _settle_group(rows: pa.Table) -> pa.Table:
     # Large documents first: the document left open at the end is then small.
-    rows = rows.sort_values(["size", "draw", "id"], ascending=[False, True, True], ignore_index=True)
-    rounded = pivotal_round(rows["size"].to_numpy(float), rows["extra"].to_numpy(float),
-                            rows["draw"].to_numpy(float))
-    done = (rounded == 0.0) | (rounded == 1.0)
-    taken = rows["base"].to_numpy() + rounded
-    rows["extra"] = rounded
-    rows["taken"] = pd.array(np.where(done, taken, 0).astype("int32"), dtype="Int32")
-    rows.loc[~done, "taken"] = pd.NA
-    return rows
+    rows = rows.sort_by([("size", "descending"), ("draw", "ascending"), ("order", "ascending")])
+    chance, base = rows["extra"].to_numpy(), rows["base"].to_numpy()
+    rounded = pivotal_round(rows["size"].to_numpy().astype(float), chance, rows["draw"].to_numpy())
+    open_still = (rounded != 0.0) & (rounded != 1.0)
+    taken = pa.array((base + np.where(open_still, 0, rounded)).astype("int32"), mask=open_still)
+    return rows.set_column(rows.schema.get_field_index("extra"), "extra", pa.array(rounded)).append_column("taken", taken)
 
 
 def mix(docs: DataFrame, id_col: str, source_col: str, size: F.Column | str, *,
         weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES,
-        seed: int = 42, key_col: str | None = None) -> DataFrame:
+        seed: int = 42, key_col: str | None = None, content: F.Column | None = None) -> DataFrame:
     """Copies of every document that bring each source to its target.
 
     `size` is the column (or expression) with a document's words. Returns one
@@ -111,14 +108,18 @@ def mix(docs: DataFrame, id_col: str, source_col: str, size: F.Column | str, *,
     their copies. Repeated ids count as separate documents. An empty table
     gives an empty result. Reruns over the same rows give the same copies,
     however the rows are partitioned. `key_col` names a further column to return,
-    which tells rows with the same id apart.
+    which tells rows with the same id apart. `content` does so too and is the same
+    in every run, such as a hash of the text: where ids are missing or repeated, it
+    decides the draws and spreads the rows over groups.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     size = F.col(size) if isinstance(size, str) else size
     key_cols = [key_col] if key_col else []
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                        size.cast("long").alias("size"), *[F.col(c).alias("key") for c in key_cols]).checkpoint()
+                        F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
+                        F.xxhash64(F.lit(seed), F.col(id_col), F.lit(0) if content is None else content).alias("order"),
+                        *[F.col(c).alias("key") for c in key_cols]).checkpoint()
     # One row per source comes to the driver.
     totals = {r["source"]: (r["words"], r["docs"]) for r in
               sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()}
@@ -128,19 +129,17 @@ def mix(docs: DataFrame, id_col: str, source_col: str, size: F.Column | str, *,
          for s, (words, n) in totals.items()],
         "for_source string, source_size long, target double, wanted double, groups long")
 
-    place = F.xxhash64(F.lit(seed), F.col("id"))
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("for_source"))).select(
-        "id", "source", "size",
+        "id", "source", "size", "order",
         F.when(F.col("size") > 0, F.col("wanted") - F.floor("wanted")).otherwise(0.0).alias("extra"),
         F.floor("wanted").cast("int").alias("base"),
-        (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("draw"),
-        F.pmod(place, F.col("groups")).alias("deal"), *["key" for _ in key_cols])
-    kinds = dict(sized.dtypes)
-    schema = _SETTLED.format(id=kinds["id"]) + "".join(f", key {kinds['key']}" for _ in key_cols)
+        (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("order")), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("draw"),
+        F.pmod("order", F.col("groups")).alias("deal"), *["key" for _ in key_cols])
+    settled_rows = T.StructType([*rows.schema]).add("taken", "integer")
     most_groups = max((-(-n // GROUP_ROWS) for _, n in totals.values()), default=1)
     settled = None
     while True:
-        level = rows.groupBy("source", "deal").applyInPandas(_settle_group, schema).checkpoint()
+        level = rows.groupBy("source", "deal").applyInArrow(_settle_group, settled_rows).checkpoint()
         done = level.filter(F.col("taken").isNotNull())
         settled = done if settled is None else settled.unionByName(done)
         still_open = level.filter(F.col("taken").isNull())
