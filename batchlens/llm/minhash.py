@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.components import components
 from batchlens.llm.stored import stored
-from batchlens.llm.words import utf8
+from batchlens.llm.words import small_batches, utf8
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -150,8 +150,7 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            rows = batch.slice(at, 256)
+        for rows in small_batches(batch, 1):
             sets = [shingles(t) for t in utf8(rows.column(1))]
             sizes = np.array([len(s) for s in sets])
             elements = np.concatenate(sets)

@@ -7,7 +7,10 @@ bytes, whose `split()` cuts at exactly those characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +37,17 @@ def record_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
     arrays = [c if isinstance(c, pa.Array) else pa.array(c, type=f.type)
               for c, f in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def small_batches(batch: pa.RecordBatch, text_column: int, most_rows: int = 256,
+                  most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most so many rows and, unless one text alone has more, bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy()
+    start, held = 0, 0
+    for at, size in enumerate(sizes.tolist()):
+        if at > start and (at - start == most_rows or held + size > most_bytes):
+            yield batch.slice(start, at - start)
+            start, held = at, 0
+        held += size
+    if start < len(sizes):
+        yield batch.slice(start)
