@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.components import components
@@ -76,6 +76,17 @@ def unit_vectors(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _met_before(difference: Column, table: Column, part: int) -> Column:
+    """Whether two vectors also agree in an earlier table. Only the tables cut from
+    the first codes are looked at, whose differing bits are given: they hold
+    nearly all repeats, since vectors that agree often are almost equal."""
+    earlier = F.lit(False)
+    for k in range(BITS // part):
+        own = F.shiftrightunsigned(difference, BITS - (k + 1) * part).bitwiseAND(F.lit((1 << part) - 1))
+        earlier = earlier | ((table > k) & (own == 0))
+    return earlier
+
+
 def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """Links between vectors with a cosine of at least `similarity`.
 
@@ -124,9 +135,11 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: f
     coded = stored(nodes.select("node", "vector", "copies").mapInArrow(
         add_parts, "node long, copies long, length int, unit array<double>, code long, parts array<long>"))
     table = coded.select("node", "code", "length", F.posexplode("parts").alias("table", "part"))
+    difference = F.col("code_a").bitwiseXOR(F.col("code_b"))
     candidates = table.toDF("a", "code_a", "length", "table", "part").join(
         table.toDF("b", "code_b", "length", "table", "part"), ["length", "table", "part"]).filter(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= FARTHEST)).select(
+        (F.col("a") < F.col("b")) & (F.bit_count(difference) <= FARTHEST)
+        & ~_met_before(difference, F.col("table"), part)).select(
         "a", "b").distinct()
     cosine = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     side = lambda name: coded.select(F.col("node").alias(name), F.col("unit").alias(f"unit_{name}"), F.col("copies").alias(f"copies_{name}"))
