@@ -7,19 +7,24 @@ import uuid
 
 import numpy as np
 import pytest
-from helpers import batch_rows, duck
+from helpers import batch_rows, duck, multiset, norm
 
 from batchlens.operators.drift import greatest_share_gap
 from batchlens.plans import modeling, monitoring
-from batchlens.schema import FEATURES
+from batchlens.schema import BATCH_COLUMNS, FEATURES
+from batchlens.sources import csv_exports
+
+CURRENT = "SELECT * FROM batches QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY recorded_at DESC) = 1"
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_daily_production_counts_every_batch_once(spark, data_root, folder):
+def test_daily_production_matches_sql(spark, data_root, folder):
     data = f"{data_root}/{folder}"
-    rows = monitoring.daily_production(spark, data).collect()
-    assert len({r[:3] for r in rows}) == len(rows)
-    assert sum(r.batches for r in rows) == duck(data).execute("SELECT count(DISTINCT batch_id) FROM batches").fetchone()[0]
+    want = duck(data).execute(f"""
+        SELECT production_date, plant_id, machine_id, count(*), count(defect_flag), coalesce(sum(defect_flag), 0)::BIGINT,
+          sum(produced_units)::BIGINT, sum(CASE WHEN NOT isnan(energy_consumption_kwh) THEN energy_consumption_kwh END)
+        FROM ({CURRENT}) GROUP BY ALL""").fetchall()
+    assert multiset(monitoring.daily_production(spark, data).collect(), 4) == multiset(want, 4)
 
 
 def test_daily_production_replaces_the_table(spark, scratch):
@@ -57,10 +62,18 @@ def test_unanswered_questions_are_grouped(spark, scratch):
     assert got == [("thanks", 2, day, day + dt.timedelta(1)), ("zzz", 1, day, day)]
 
 
-def test_reconciliation_has_each_exported_batch_once(spark, sf001):
-    rows = monitoring.export_reconciliation(spark, sf001).collect()
-    assert len({r.batch_id for r in rows}) == len(rows) > 0
-    assert {(r.status, bool(r.changed)) for r in rows} <= {("new", False), ("same", False), ("changed", True)}
+def test_reconciliation_matches_comparing_row_by_row(spark, sf001):
+    stored = {r[0]: r for r in duck(sf001).execute(f"SELECT {', '.join(BATCH_COLUMNS)} FROM ({CURRENT})").fetchall()}
+    exported = {}
+    parsed = csv_exports.parse_exports(spark.read.parquet(f"{sf001}/batch_exports.parquet")).where("reason IS NULL AND batch_id IS NOT NULL")
+    for r in sorted(parsed.collect(), key=lambda r: (r.export_id, r.line_no)):
+        exported[r.batch_id] = [r[c] for c in BATCH_COLUMNS]   # the last line of the last export counts
+    want = {}
+    for key, new in exported.items():
+        changed = sorted(c for c, a, b in zip(BATCH_COLUMNS, new, stored.get(key, new)) if norm(a) != norm(b))
+        want[key] = ("new" if key not in stored else "changed" if changed else "same", changed)
+    assert {r.batch_id: (r.status, r.changed) for r in monitoring.export_reconciliation(spark, sf001).collect()} == want
+    assert {status for status, _ in want.values()} >= {"new", "changed"}
 
 
 def test_alarm_thresholds_never_rise(spark, sf001):
