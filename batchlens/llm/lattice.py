@@ -4,9 +4,10 @@ A word can be spelled by the pieces of a subword vocabulary in many ways. Its
 probability is the sum over all of them, each the product of its pieces'
 probabilities, and a forward recursion over the word's characters adds them up
 without listing them. Words that the training text holds and new ones are
-scored alike. The vocabulary is an existing one; the pieces' probabilities are
-their shares in its segmentation of the training text. Only some pieces can
-start a word, so a word's first piece and the later ones have shares of their
+scored alike. The vocabulary is an existing one. The pieces' probabilities start as
+their shares in its own segmentation of the training text, and a few rounds of
+expectation maximisation replace them by their shares over all spellings of
+every training word. Only some pieces can start a word, so a word's first piece and the later ones have shares of their
 own, and the probabilities of all words sum to at most 1.
 
 Word counts and spelled probabilities are computed once per distinct word of
@@ -20,10 +21,11 @@ from __future__ import annotations
 import functools
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -37,6 +39,9 @@ COUNTED_AT_ONCE = 500_000 # distinct words that a task holds before it hands cou
 ADDED = 0.1               # smoothing of piece and word counts
 START = "▁"          # how the vocabulary writes the start of a word
 BYTES = [f"<0x{b:02X}>" for b in range(256)]   # and single bytes
+FILLER = "\ud800"     # no text in UTF-8 holds it
+SPELLED_AT_ONCE = 1 << 14   # characters
+ROUNDS = 2           # of expectation maximisation
 
 
 @functools.cache
@@ -45,7 +50,11 @@ def pieces(vocabulary_path: str) -> SentencePieceProcessor:
 
 
 class Lattice:
-    """Log probabilities of pieces, and of words summed over their spellings."""
+    """Log probabilities of pieces, and of words summed over their spellings.
+
+    Words of about one length are spelled side by side: shorter ones are filled up
+    with a mark that has one spelling of probability 1.
+    """
 
     def __init__(self, counts: dict[str, float], words: float):
         """`counts` has the count of every piece of the vocabulary in `words`
@@ -58,21 +67,118 @@ class Lattice:
         self.bytes = [math.log(n / later) for n in spelled_bytes]
         self.end = math.log((words + ADDED) / later)
         self.longest = max(map(len, counts), default=1)
+        # A tree of the pieces' endings, read from their last character on. Node 1 is
+        # the empty ending, 0 stands for none.
+        self.nodes = {"": 1}
+        for piece in [*self.log, FILLER]:
+            for at in range(len(piece) - 1, -1, -1):
+                self.nodes.setdefault(piece[at:], len(self.nodes) + 1)
+        self.values = np.full(len(self.nodes) + 1, -np.inf)
+        self.values[[self.nodes[p] for p in self.log]] = list(self.log.values())
+        self.values[self.nodes[FILLER]] = 0.0
+        self.spelled = {FILLER}   # characters that are no pieces and have got a value
+        self._sort_nodes()
 
     def word(self, text: str) -> float:
         """Natural log of the word's probability. A character outside the
         vocabulary is spelled by its bytes."""
-        text = START + text.replace(START, " ")   # words hold no space, so it stands for a mark that starts nothing
-        get, longest = self.log.get, self.longest
-        forward = [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [forward[start] + p for start in range(max(0, end - longest), end)
-                    if (p := get(text[start:end])) is not None]
-            if get(text[end - 1]) is None:
-                ways.append(forward[end - 1] + sum(self.bytes[b] for b in text[end - 1].encode()))
-            most = max(ways)
-            forward.append(most + math.log(sum(math.exp(w - most) for w in ways)) if len(ways) > 1 else most)
-        return forward[-1] + self.end
+        return float(self.words([text])[0])
+
+    def words(self, texts: list[str]) -> np.ndarray:
+        """`word` of each text."""
+        found = np.empty(len(texts))
+        for rows, block in self._blocks(texts):
+            found[rows] = self._forward(block, self._pieces_before(block))[-1] + self.end
+        return found
+
+    def expected_counts(self, texts: list[str], times: np.ndarray) -> dict[str, float]:
+        """How often each piece occurs in words that occur `times` times, every
+        spelling weighed by its share of the word's probability."""
+        counts = np.zeros(len(self.values))
+        for rows, block in self._blocks(texts):
+            counts.resize(len(self.values), refcheck=False)
+            before = self._pieces_before(block)
+            forward = self._forward(block, before)
+            backward = np.full(forward.shape, -np.inf)
+            backward[-1] = np.log(times[rows]) - forward[-1]
+            for end in range(len(forward) - 1, 0, -1):
+                nodes = before(end)
+                starts = slice(end - len(nodes), end)
+                onward = self.values[nodes] + backward[end]
+                np.add.at(counts, nodes, np.exp(forward[starts][::-1] + onward))
+                backward[starts] = np.logaddexp(backward[starts], onward[::-1])
+        found: Counter = Counter({piece: counts[self.nodes[piece]] for piece in self.log})
+        for character in self.spelled - {FILLER}:
+            for b in character.encode():
+                found[BYTES[b]] += counts[self.nodes[character]]
+        return found
+
+    def _sort_nodes(self) -> None:
+        longer = {(self.nodes[e[1:]] << 21) + ord(e[0]): node for e, node in self.nodes.items() if e}
+        self.steps = np.array(sorted(longer))
+        self.reached = np.array([longer[k] for k in self.steps.tolist()])
+
+    def _spell_by_bytes(self, characters: set[str]) -> None:
+        """Give characters outside the vocabulary the value of their bytes."""
+        for c in sorted(characters):
+            self.nodes.setdefault(c, len(self.nodes) + 1)
+        self.values = np.append(self.values, np.full(len(self.nodes) + 1 - len(self.values), -np.inf))
+        for c in characters:
+            self.values[self.nodes[c]] = sum(self.bytes[b] for b in c.encode())
+        self.spelled |= characters
+        self._sort_nodes()
+
+    def _blocks(self, texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+        """Texts of similar length filled up to one length, and their places in the list."""
+        # Words hold no space, so it stands for a mark that starts nothing.
+        marked = [START + t.replace(START, " ") for t in texts]
+        if new := set().union(*marked) - self.log.keys() - self.spelled:
+            self._spell_by_bytes(new)
+        rows: list[int] = []
+        for row in sorted(range(len(texts)), key=lambda i: len(marked[i])):
+            if rows and (len(rows) + 1) * len(marked[row]) > SPELLED_AT_ONCE:
+                yield rows, [marked[i].ljust(len(marked[rows[-1]]), FILLER) for i in rows]
+                rows = []
+            rows.append(row)
+        if rows:
+            yield rows, [marked[i].ljust(len(marked[rows[-1]]), FILLER) for i in rows]
+
+    def _pieces_before(self, block: list[str]) -> Callable[[int], np.ndarray]:
+        """A function of a position that gives the nodes of the endings there, by
+        length and word. They are found for a stretch of positions at once and kept
+        for two stretches, so a word of any length takes bounded memory for them."""
+        codes = np.frombuffer("".join(block).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(block), -1).T.astype(np.int64)
+
+        @functools.lru_cache(maxsize=2)
+        def stretch(number: int) -> np.ndarray:
+            first = number * SPELLED_AT_ONCE
+            last = min(len(codes), first + SPELLED_AT_ONCE)
+            found = np.zeros((last - first, min(self.longest, last), len(block)), np.int32)
+            nodes = np.ones((last - first, len(block)), np.int64)
+            for length in range(found.shape[1]):
+                short = max(0, length - first)   # positions with fewer characters before them
+                nodes[:short] = 0
+                live = np.nonzero(nodes)
+                steps = (nodes[live] << 21) + codes[live[0] + first - length, live[1]]
+                at = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+                nodes[live] = np.where(self.steps[at] == steps, self.reached[at], 0)
+                found[:, length] = nodes
+            return found
+
+        def before(end: int) -> np.ndarray:
+            number, at = divmod(end - 1, SPELLED_AT_ONCE)
+            return stretch(number)[at, :end]
+        return before
+
+    def _forward(self, block: list[str], before: Callable[[int], np.ndarray]) -> np.ndarray:
+        """Log probability of all ways to spell each word up to each position."""
+        forward = np.zeros((len(block[0]) + 1, len(block)))
+        for end in range(1, len(forward)):
+            nodes = before(end)
+            ways = forward[end - len(nodes):end][::-1] + self.values[nodes]
+            most = ways.max(axis=0)
+            forward[end] = most + np.log(np.exp(ways - most).sum(axis=0))
+        return forward
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,6 +216,20 @@ def _piece_counts(words: DataFrame, vocabulary_path: str) -> dict[str, float]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
 
 
+def _expected_counts(words: DataFrame, lattice: Broadcast) -> dict[str, float]:
+    """Count of every piece over all spellings of the training texts' words. One
+    row per piece comes to the driver."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            counts.update(lattice.value.expected_counts([w.decode() for w in batch.column(0).to_pylist()], batch.column(1).to_numpy()))
+        yield record_batch(pa.schema([("piece", pa.string()), ("n", pa.float64())]), list(counts), list(counts.values()))
+
+    counted = words.filter("n > 0").select("word", "n").mapInArrow(count, "piece string, n double")
+    # Rounded, so that the order in which tasks end leaves no trace.
+    return {r["piece"]: r["total"] for r in counted.groupBy("piece").agg(F.round(F.sum("n"), 3).alias("total")).collect()}
+
+
 def _most_frequent(table: DataFrame) -> DataFrame:
     """The words above the lowest count level that keeps them within FREQUENT_WORDS."""
     short = table.filter((F.length("word") <= LONGEST_FREQUENT) & (F.col("n") > 0))
@@ -125,7 +245,8 @@ def _most_frequent(table: DataFrame) -> DataFrame:
     return short.filter(level >= lowest)
 
 
-def text_likelihood(docs: DataFrame, id_col: str, text_col: str, learn: Column, vocabulary_path: str) -> DataFrame:
+def text_likelihood(docs: DataFrame, id_col: str, text_col: str, learn: Column, vocabulary_path: str,
+                    rounds: int = ROUNDS) -> DataFrame:
     """Score every whole text with a model learned from the rows where `learn` holds.
 
     Tokens are the words, A-Z in lower case, and one end per text. Returns one
@@ -135,7 +256,7 @@ def text_likelihood(docs: DataFrame, id_col: str, text_col: str, learn: Column,
     under the lattice model). Null and empty texts are an end alone. Null ids
     stay null; repeated rows score each; an empty table gives an empty result.
     `vocabulary_path` is a sentencepiece file that executors read under the
-    same path.
+    same path; `rounds` of expectation maximisation refine its pieces' scores.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -146,14 +267,18 @@ def text_likelihood(docs: DataFrame, id_col: str, text_col: str, learn: Column,
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     texts = rows.filter("learn").count()
     tokens, distinct = totals[0] + texts, totals[1] + (texts > 0)
-    lattice = spark.sparkContext.broadcast(Lattice(_piece_counts(words, vocabulary_path), float(totals[0])))
+    counts = _piece_counts(words, vocabulary_path)
+    lattice = spark.sparkContext.broadcast(Lattice(counts, float(totals[0])))
+    for _ in range(rounds):
+        counts = dict.fromkeys(counts, 0.0) | _expected_counts(words, lattice)
+        lattice = spark.sparkContext.broadcast(Lattice(counts, float(totals[0])))
     base_total = tokens + ADDED * (distinct + 1)
     # A token is a word or the end of its text.
     is_word, is_end = (math.log10((n + ADDED) / (tokens + 2 * ADDED)) for n in (totals[0], texts))
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [is_word + lattice.value.word(w.decode()) / math.log(10) for w in batch.column(0).to_pylist()]
+            scores = is_word + lattice.value.words([w.decode() for w in batch.column(0).to_pylist()]) / math.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=["word", "n", "score"])
 
     table = words.mapInArrow(spell, "word binary, n long, score double").withColumn(
