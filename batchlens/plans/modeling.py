@@ -25,6 +25,7 @@ from batchlens.operators.neighbours import nearest_rows
 from batchlens.operators.synthesis import seeded_columns as seeded_columns_op
 from batchlens.operators.synthesis import seeded_labels as draw_seeded_labels
 from batchlens.operators.synthesis import synthetic_batches as synthetic_batches_op
+from batchlens.operators.tuning import compare_depths
 from batchlens.operators.versions import current_batches
 from batchlens.plans.reference_sql import keyed_uniform, with_current
 from batchlens.schema import FEATURES, FORM_DEFAULTS, LABEL
@@ -270,6 +271,12 @@ def calibrated_defect_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate(correction, scored)
 
 
+def forest_depth_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depths that the dashboard forest may have, compared by cross-validation
+    on the training side; test-side rows take no part."""
+    return compare_depths(_split_rows(spark, data_dir).where("split = 'train'"))
+
+
 def similar_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five batches with the most similar process conditions to every defective one."""
     return nearest_rows(_training_rows(spark, data_dir), "batch_id", FEATURES, F.col(LABEL) == 1, LABEL)

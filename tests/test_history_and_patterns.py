@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from batchlens.operators import metrics, neighbours, patterns, suggestions
+from batchlens.operators import metrics, neighbours, patterns, suggestions, tuning
 from batchlens.operators import model as M
 from batchlens.operators.calibration import calibrate, fit_calibration
 from batchlens.operators.running import running_totals
@@ -223,3 +223,24 @@ def test_effect_of_a_default_is_zero(spark, sf0001):
     assert all(r.effect == 0 for r in got if r.value == M.FORM_DEFAULTS[r.feature])
     alone = {r.request_id: r.defect_probability for r in modeling.predict_defect(spark, sf0001).collect()}
     assert all(r.defect_probability == alone[r.request_id] for r in got)
+
+
+def test_depths_are_compared_on_rows_that_the_forest_has_not_seen(spark):
+    """Rows of both classes are told apart by two conditions together, which a
+    single cut cannot do; every row is scored once for each depth."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(900):
+        hot, tight = rng.random() < 0.5, rng.random() < 0.5
+        rows.append({"batch_id": i, "furnace_temperature_c": 1550.0 + rng.random() if hot else 1450.0 + rng.random(),
+                     "pressure_bar": 4.0 + rng.random() if tight else 2.0 + rng.random(), "defect_flag": int(hot != tight)})
+    train = M.feature_table(batch_rows(spark, rows))
+    got = {r.max_depth: r for r in tuning.compare_depths(train, depths=[3, 1]).collect()}
+    assert [got[d].scored_rows for d in (1, 3)] == [900, 900]
+    assert got[3].auc > 0.95 > got[1].auc and (got[3].best, got[1].best) == (True, False)
+
+
+def test_depths_of_equal_worth_give_the_smaller_one(spark):
+    rows = [{"batch_id": i, "pressure_bar": 2.0 + i % 2, "defect_flag": i % 2} for i in range(120)]
+    got = tuning.compare_depths(M.feature_table(batch_rows(spark, rows)), depths=[2, 1]).collect()
+    assert [(r.max_depth, r.auc, r.best) for r in got] == [(1, 1.0, True), (2, 1.0, False)]
