@@ -11,7 +11,9 @@
 3. Pairs whose first codes are close are compared by the original vectors.
 
 Equal vectors are one node before any of this, so copies never multiply into
-pairs.
+pairs. Where many vectors share a part, they are compared in blocks of bounded size
+that hand on one row per vector, its number of links and one link of a tree that
+holds the block's groups together, not a row per pair.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ FARTHEST = 20          # differing bits of the first codes above which a pair is
 RECALL = 0.998         # share of the pairs right at the threshold that the tables should find
 SAMPLE = 5_000         # vectors, about, that the rotations are learned from
 ROUNDS = 30
+CROWDED = 64           # vectors that share a part, above which they are compared in blocks
+BLOCK = 500            # vectors, about, in each of the two halves of a block
 
 
 def tables_for(vectors: int, similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[int, int]:
@@ -87,6 +91,46 @@ def _met_before(difference: Column, table: Column, part: int) -> Column:
     return earlier
 
 
+def spanning_links(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, one row it is linked with, so that
+    these links alone connect whatever all links connect. The first row of each
+    connected group gets itself."""
+    to, unseen = np.arange(len(near)), np.ones(len(near), bool)
+    for first in range(len(near)):
+        reached = [first] if unseen[first] else []
+        unseen[first] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(near[at] & unseen)
+            unseen[new], to[new] = False, at
+            reached.extend(new.tolist())
+    return to
+
+
+def compare_block(block: pa.Table, similarity: float) -> pa.Table:
+    """Compare all vectors of a block: node, a node linked with it and `others`, how
+    many rows it is linked with that no other block counts. A pair counts in the
+    first crowded part that it shares, and there in the block of its two halves."""
+    node, half, copies = (block[c].to_numpy() for c in ("node", "half", "copies"))
+    unit = block["unit"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+    near = unit @ unit.T >= similarity
+    np.fill_diagonal(near, False)
+    to = node[spanning_links(near)]
+    linked = near.any(axis=1)
+    if block["lower"][0] != block["upper"][0]:
+        near &= half[:, None] != half
+    table = block["table"][0].as_py()
+    shared = np.full((len(node), table + 1), -1, np.int64)   # crowded parts by table
+    crowded = block["crowded"].combine_chunks()
+    tables, parts = (crowded.flatten().field(i).to_numpy() for i in range(2))
+    rows = np.repeat(np.arange(len(node)), crowded.value_lengths().to_numpy())
+    earlier = tables < table
+    shared[rows[earlier], tables[earlier]] = parts[earlier]
+    for part in shared.T[:table]:
+        near &= (part[:, None] != part) | (part < 0)
+    return pa.table({"node": node[linked], "to": to[linked], "others": (near @ copies)[linked]})
+
+
 def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """Links between vectors with a cosine of at least `similarity`.
 
@@ -135,19 +179,35 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, similarity: f
     coded = stored(nodes.select("node", "vector", "copies").mapInArrow(
         add_parts, "node long, copies long, length int, unit array<double>, code long, parts array<long>"))
     table = coded.select("node", "code", "length", F.posexplode("parts").alias("table", "part"))
+    meeting = ["length", "table", "part"]
+    crowds = stored(table.groupBy(meeting).agg(F.count("*").alias("size")).filter(F.col("size") > CROWDED))
+    crowded = stored(table.join(crowds, meeting).select("node", "table", "part", "size"))
+    coded = coded.drop("parts", "code").join(
+        crowded.groupBy("node").agg(F.collect_list(F.struct("table", "part")).alias("crowded")), "node", "left")
+    halves = F.ceil(F.col("size") / BLOCK)
+    blocks = crowded.join(coded, "node").withColumn("half", F.pmod(F.xxhash64("node"), halves)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), halves - 1))).withColumns(
+        {"lower": F.least("half", "other"), "upper": F.greatest("half", "other")})
+    in_crowds = stored(blocks.groupBy(*meeting, "lower", "upper").applyInArrow(
+        lambda block: compare_block(block, similarity), "node long, to long, others long"))
+
+    table = table.join(crowds, meeting, "left_anti")
     difference = F.col("code_a").bitwiseXOR(F.col("code_b"))
-    candidates = table.toDF("a", "code_a", "length", "table", "part").join(
-        table.toDF("b", "code_b", "length", "table", "part"), ["length", "table", "part"]).filter(
+    candidates = table.select(F.col("node").alias("a"), F.col("code").alias("code_a"), *meeting).join(
+        table.select(F.col("node").alias("b"), F.col("code").alias("code_b"), *meeting), meeting).filter(
         (F.col("a") < F.col("b")) & (F.bit_count(difference) <= FARTHEST)
         & ~_met_before(difference, F.col("table"), part)).select(
         "a", "b").distinct()
     cosine = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    side = lambda name: coded.select(F.col("node").alias(name), F.col("unit").alias(f"unit_{name}"), F.col("copies").alias(f"copies_{name}"))
-    links = stored(candidates.join(side("a"), "a").join(side("b"), "b").filter(cosine >= similarity).select(
+    side = lambda name: coded.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("unit", "copies", "crowded")])
+    met_in_crowd = F.coalesce(F.arrays_overlap("crowded_a", "crowded_b"), F.lit(False))
+    links = stored(candidates.join(side("a"), "a").join(side("b"), "b").filter(~met_in_crowd & (cosine >= similarity)).select(
         "a", "b", "copies_a", "copies_b"))
     linked = links.select(F.col("a").alias("node"), F.col("copies_b").alias("n")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("copies_a").alias("n"))).groupBy("node").agg(F.sum("n").alias("others"))
-    grouped = nodes.join(linked, "node", "left").join(components(links).toDF("node", "of"), "node", "left").withColumn(
+        links.select(F.col("b").alias("node"), F.col("copies_a").alias("n"))).unionByName(
+        in_crowds.select("node", F.col("others").alias("n"))).groupBy("node").agg(F.sum("n").alias("others"))
+    connected = components(links.select("a", "b").unionByName(in_crowds.select(F.col("node").alias("a"), F.col("to").alias("b"))))
+    grouped = nodes.join(linked, "node", "left").join(connected.toDF("node", "of"), "node", "left").withColumn(
         "of", F.coalesce("of", "node"))
     leaders = grouped.groupBy("of").agg(F.min("lead").alias("component"))
     groups = grouped.join(leaders, "of").select(
