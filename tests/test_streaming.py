@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from batchlens.operators import reports
 from batchlens.operators.questions import question_intents
 from batchlens.operators.versions import current_batches
+from batchlens.plans import streams
 from batchlens.streaming.appends import question_intent_stream, run_append
 from batchlens.streaming.current_state import current_state, run_current_state
-from helpers import multiset
+from helpers import batch_rows, multiset
 
 
 def _split_into_files(spark, df, folder, parts, order):
@@ -126,3 +127,22 @@ def test_target_continues_under_new_checkpoint_and_partition_setting(spark, scra
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     rows = current_state(spark, target).collect()
     assert len(rows) == 40 and {r.produced_units for r in rows} == {2}
+
+
+def _folder_table(spark, rows, scratch, name):
+    """A new data folder in which table `name` is a folder of files, not one file."""
+    data = f"{scratch}/in-folders-{uuid.uuid4().hex}"
+    rows.repartition(3).write.parquet(f"{data}/{name}.parquet")
+    return data
+
+
+def _versions(spark):
+    t = dt.datetime(2024, 5, 1)
+    rows = [{"batch_id": i, "machine_id": f"M{i % 3}", "defect_flag": i % 2, "recorded_at": t} for i in range(1, 21)]
+    return batch_rows(spark, rows + [r | {"machine_id": "M9", "recorded_at": t + dt.timedelta(days=1)} for r in rows[:5]])
+
+
+def test_batches_stream_from_a_table_of_several_files(spark, scratch):
+    batches = _versions(spark)
+    got = streams.incremental_batch_load(spark, _folder_table(spark, batches, scratch, "batches"))
+    assert multiset(got.collect()) == multiset(current_batches(batches).collect())
