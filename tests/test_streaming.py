@@ -152,3 +152,9 @@ def test_defects_by_machine_stream_from_a_table_of_several_files(spark, scratch)
     batches = _versions(spark)
     got = streams.stream_defects_by_machine(spark, _folder_table(spark, batches, scratch, "batches"))
     assert multiset(got.collect()) == multiset(reports.total_defects_by_machine(current_batches(batches)).collect())
+
+
+def test_kpis_stream_from_a_table_of_several_files(spark, scratch):
+    batches = _versions(spark)
+    got = streams.stream_production_kpis(spark, _folder_table(spark, batches, scratch, "batches"))
+    assert got.collect() == reports.production_kpis(current_batches(batches)).collect()
