@@ -158,3 +158,9 @@ def test_kpis_stream_from_a_table_of_several_files(spark, scratch):
     batches = _versions(spark)
     got = streams.stream_production_kpis(spark, _folder_table(spark, batches, scratch, "batches"))
     assert got.collect() == reports.production_kpis(current_batches(batches)).collect()
+
+
+def test_questions_stream_from_a_table_of_several_files(spark, odd, scratch):
+    questions = spark.read.parquet(f"{odd}/questions.parquet")
+    got = streams.stream_question_intents(spark, _folder_table(spark, questions, scratch, "questions"))
+    assert multiset(got.collect()) == multiset(question_intents(questions).collect())
