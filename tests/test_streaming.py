@@ -164,3 +164,11 @@ def test_questions_stream_from_a_table_of_several_files(spark, odd, scratch):
     questions = spark.read.parquet(f"{odd}/questions.parquet")
     got = streams.stream_question_intents(spark, _folder_table(spark, questions, scratch, "questions"))
     assert multiset(got.collect()) == multiset(question_intents(questions).collect())
+
+
+def test_requests_stream_from_a_table_of_several_files(spark, sf0001, scratch, monkeypatch):
+    from batchlens.plans.modeling import load_or_fit, score_requests
+    requests, model = spark.read.parquet(f"{sf0001}/scoring_requests.parquet"), load_or_fit(spark, sf0001)
+    monkeypatch.setattr(streams, "load_or_fit", lambda *_: model)
+    got = streams.stream_score_requests(spark, _folder_table(spark, requests, scratch, "scoring_requests"))
+    assert multiset(got.collect()) == multiset(score_requests(model, requests).collect())
