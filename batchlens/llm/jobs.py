@@ -57,8 +57,9 @@ def binary_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text they decode to."""
-    return streaming_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), "doc_id", "text",
-                                           tokenizer_file("byte_bpe_50k.json"))
+    coded = streaming_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), "doc_id", "text",
+                                            tokenizer_file("byte_bpe_50k.json"))
+    return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

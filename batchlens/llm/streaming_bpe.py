@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import codecs
 import functools
-import hashlib
 import json
 import re
 from array import array
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from batchlens.llm.word_encoder import IdCache, byte_characters
-from batchlens.llm.words import record_batch
+from batchlens.llm.words import record_batch, small_batches
 
 BLOCK = 1 << 16            # characters read, and ids decoded, at a time
 LONGEST_STRETCH = 1 << 14  # characters without a settled end before the lookahead is used
@@ -155,34 +154,29 @@ def encode_stream(model: BpeModel, text: str) -> Iterator[bytes]:
 def encode_and_decode(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str) -> DataFrame:
     """Encode every whole text and decode its ids again.
 
-    Returns one row per input row: id, n_tokens, ids_sha256 (of the ids as
-    little-endian unsigned 32-bit integers) and decoded_sha256 (of the decoded
-    text in UTF-8), both in lower-case hex. Null texts count as empty; null ids
-    stay null; repeated rows each give a row; an empty table gives an empty
-    result. Ids and text flow through both transducers in blocks and are never
-    held whole.
+    Returns one row per input row: id, n_tokens, ids (little-endian unsigned 32-bit
+    integers, as `array("I")` and numpy read them), decoded (the text that the ids
+    give), and ids_sha256 and decoded_sha256, their digests in lower-case hex. Null
+    texts count as empty; null ids stay null; repeated rows each give a row; an
+    empty table gives an empty result. Texts pass through both transducers in
+    blocks, and a task hands on about a megabyte of them at a time.
     """
-    schema = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    schema = pa.schema([("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = bpe_model(tokenizer_path)
         for batch in batches:
-            counts, id_sums, text_sums = [], [], []
-            for text in batch.column(1).to_pylist():
-                count, of_ids, of_text, decoder = 0, hashlib.sha256(), hashlib.sha256(), StreamDecoder(model)
-                for ids in encode_stream(model, text or ""):
-                    of_ids.update(ids)
-                    count += len(ids) // 4
-                    of_text.update(decoder.feed(memoryview(ids).cast("I")).encode())
-                of_text.update(decoder.finish().encode())
-                counts.append(count)
-                id_sums.append(of_ids.hexdigest())
-                text_sums.append(of_text.hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *record_batch(schema, counts, id_sums, text_sums).columns],
-                names=["id", *schema.names])
+            for part in small_batches(batch, 1):
+                encoded, decoded = [], []
+                for text in part.column(1).to_pylist():
+                    blocks, decoder = list(encode_stream(model, text or "")), StreamDecoder(model)
+                    encoded.append(b"".join(blocks))
+                    decoded.append("".join([*(decoder.feed(memoryview(ids).cast("I")) for ids in blocks), decoder.finish()]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *record_batch(schema, [len(ids) // 4 for ids in encoded], encoded, decoded).columns],
+                    names=["id", *schema.names])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    result = rows.mapInArrow(
-        run, f"id {dict(rows.dtypes)['id']}, n_tokens long, ids_sha256 string, decoded_sha256 string")
-    return result.withColumnRenamed("id", id_col)
+    result = rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, n_tokens long, ids binary, decoded string")
+    return result.select(F.col("id").alias(id_col), "n_tokens", "ids", "decoded",
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -78,7 +78,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded and decoded documents."""
+    """The token ids of the documents, ready for training, and the texts that they decode to."""
     return streaming_bpe.encode_and_decode(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json"))
 
 
