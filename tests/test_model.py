@@ -213,3 +213,8 @@ def test_request_scoring_laws(spark, sf001):
     rows = modeling.score_requests(model, default).collect()
     assert rows[0].defect_probability < 0.5
     assert rows[0].defect_probability == rows[1].defect_probability
+
+
+def test_shallow_forests_cache_no_node_ids():
+    assert not M.training_settings(M.DASHBOARD_FOREST)["cacheNodeIds"]
+    assert M.training_settings(M.BALANCED_FOREST)["cacheNodeIds"]
