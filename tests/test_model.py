@@ -218,3 +218,9 @@ def test_request_scoring_laws(spark, sf001):
 def test_shallow_forests_cache_no_node_ids():
     assert not M.training_settings(M.DASHBOARD_FOREST)["cacheNodeIds"]
     assert M.training_settings(M.BALANCED_FOREST)["cacheNodeIds"]
+
+
+def test_training_partitions_stay_small():
+    assert M.training_partitions(1_000) == M.training_partitions(3_200_000) == 8
+    for rows in (5_000_000, 100_000_000):
+        assert rows / M.training_partitions(rows) <= 400_000
