@@ -206,6 +206,19 @@ def test_neighbours_match_all_distances(spark, monkeypatch, points):
         assert all(r.similar_flag == r.similar_id % 5 for r in own)
 
 
+@pytest.mark.parametrize("count", [1, 64])
+def test_boxes_within_reach_are_all_found(count):
+    rng = np.random.default_rng(8)
+    boxes = neighbours.learn_boxes(rng.normal(size=(3000, 3)), count)
+    points, reach = rng.normal(size=(200, 3)), rng.choice([0.0, 0.2, 1.0, np.inf], 200)
+    row, box = boxes.within(points, reach)
+    corners = boxes.low[-count:], boxes.high[-count:]
+    gap = np.maximum(np.maximum(corners[0] - points[:, None], points[:, None] - corners[1]), 0)
+    near = np.sqrt((gap ** 2).sum(axis=2)) <= reach[:, None]
+    assert sorted(zip(row.tolist(), box.tolist())) == [tuple(p) for p in np.argwhere(near).tolist()]
+    assert near[np.arange(200), boxes.of(points)].all()
+
+
 def test_calibrated_probabilities_match_what_happens(spark):
     rng = random.Random(5)
     rows = [(int(rng.random() < p * p), p) for p in (rng.random() for _ in range(20_000))]
