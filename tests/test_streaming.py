@@ -12,7 +12,7 @@ from batchlens.operators import reports
 from batchlens.operators.questions import question_intents
 from batchlens.operators.versions import current_batches
 from batchlens.plans import streams
-from batchlens.streaming.appends import question_intent_stream, run_append
+from batchlens.streaming.appends import QUESTION_SCHEMA, REQUEST_SCHEMA, question_intent_stream, run_append
 from batchlens.streaming.current_state import current_state, run_current_state
 from helpers import batch_rows, multiset
 
@@ -160,15 +160,20 @@ def test_kpis_stream_from_a_table_of_several_files(spark, scratch):
     assert got.collect() == reports.production_kpis(current_batches(batches)).collect()
 
 
-def test_questions_stream_from_a_table_of_several_files(spark, odd, scratch):
-    questions = spark.read.parquet(f"{odd}/questions.parquet")
+def test_questions_stream_from_a_table_of_several_files(spark, scratch):
+    # Questions made up for the test.
+    texts = ["Which machine has the most defects?", "average output by machine", "", None, "What is for lunch?"]
+    questions = spark.createDataFrame([(i, dt.datetime(2024, 5, 1, i), t) for i, t in enumerate(texts)], QUESTION_SCHEMA)
     got = streams.stream_question_intents(spark, _folder_table(spark, questions, scratch, "questions"))
     assert multiset(got.collect()) == multiset(question_intents(questions).collect())
 
 
 def test_requests_stream_from_a_table_of_several_files(spark, sf0001, scratch, monkeypatch):
     from batchlens.plans.modeling import load_or_fit, score_requests
-    requests, model = spark.read.parquet(f"{sf0001}/scoring_requests.parquet"), load_or_fit(spark, sf0001)
+    model = load_or_fit(spark, sf0001)
+    requests = spark.createDataFrame([
+        (i, dt.datetime(2024, 5, 1, i), 1500.0 + 10 * i, 3.5, quality, None, 60.0, "Night")
+        for i, quality in enumerate([0.7, 0.9, None, 1.5])], REQUEST_SCHEMA)
     monkeypatch.setattr(streams, "load_or_fit", lambda *_: model)
     got = streams.stream_score_requests(spark, _folder_table(spark, requests, scratch, "scoring_requests"))
     assert multiset(got.collect()) == multiset(score_requests(model, requests).collect())
