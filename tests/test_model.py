@@ -224,3 +224,33 @@ def test_training_partitions_stay_small():
     assert M.training_partitions(1_000) == M.training_partitions(3_200_000) == 8
     for rows in (5_000_000, 100_000_000):
         assert rows / M.training_partitions(rows) <= 400_000
+
+
+def test_many_rows_are_fitted_with_few_trees_at_a_time():
+    assert M.tree_groups(187_000, 200) == 1
+    assert M.tree_groups(1_870_000, 200) == 8
+    assert M.tree_groups(18_700_000, 200) == M.tree_groups(10**9, 200) == 10
+    assert M.tree_groups(10**9, 100) == 5
+    assert M.tree_groups(10**9, 7) == 1
+
+
+def test_forest_fitted_in_groups(spark, sf001, scratch, monkeypatch):
+    split = M.train_test_split(modeling.feature_table(spark, sf001))
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    monkeypatch.setattr(M, "COUNTS_PER_FIT", 1)
+    params = M.DASHBOARD_FOREST | {"numTrees": 60}
+    model = M.fit_forest(train, params)
+    forests = model.stages[1:]
+    assert [f.getNumTrees for f in forests] == [20, 20, 20]
+    assert len({tree.toDebugString.split("\n", 1)[1] for f in forests for tree in f.trees}) == 60
+
+    def probabilities(forest):
+        return {r.batch_id: (r.prediction, r.defect_probability) for r in M.predict(forest, test, keep=["batch_id"]).collect()}
+
+    found = probabilities(model)
+    assert all(prediction == (p > 0.5) for prediction, p in found.values())
+    assert metrics.area_under_roc(M.predict(model, test, keep=["defect_flag"])) > 0.72
+    assert sum(share for _, share in M.feature_importance(model)) == pytest.approx(1.0)
+    model.write().save(f"{scratch}/models/forest_in_groups")
+    assert found == probabilities(type(model).load(f"{scratch}/models/forest_in_groups"))
+    assert found == probabilities(M.fit_forest(train.repartition(3), params))
