@@ -38,7 +38,7 @@ def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter began, predicts that quarter's defects. A correction that was recorded
     later never reaches the training rows."""
     versions = written(with_validity(read_batches(spark, data_dir).select(
-        "batch_id", "production_date", *FEATURES, LABEL, "recorded_at")))
+        "batch_id", "production_date", *FEATURES, LABEL, "recorded_at")).drop("first_recorded"))
     current = M.training_rows(versions.filter("valid_until is null"))
     quarter = F.trunc("production_date", "quarter")
     rows = []

@@ -254,3 +254,10 @@ def test_forest_fitted_in_groups(spark, sf001, scratch, monkeypatch):
     model.write().save(f"{scratch}/models/forest_in_groups")
     assert found == probabilities(type(model).load(f"{scratch}/models/forest_in_groups"))
     assert found == probabilities(M.fit_forest(train.repartition(3), params))
+
+
+def test_fit_keeps_only_the_columns_that_it_reads(spark, sf001, monkeypatch):
+    kept, fit = [], M.Pipeline.fit
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, data: kept.append(data.columns) or fit(self, data))
+    M.fit_forest(M.train_test_split(modeling.feature_table(spark, sf001)), M.DASHBOARD_FOREST | {"numTrees": 2})
+    assert kept == [[*FEATURES, "defect_flag"]]
